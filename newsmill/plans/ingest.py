@@ -282,3 +282,20 @@ def sample_archive(spark: SparkSession, folder: str, archive: str | None = None,
     export_files(pages, "archive", name, wrc_record(F.col("url"), F.col("html")), f"{out}/wrc",
                  compress=False).write.parquet(f"{out}/wrc_report")
     return pages.select("record_no", "url", F.octet_length("html").cast("long").alias("size"), "html")
+
+
+def label_month(spark: SparkSession, folder: str, make_predict_fn, batch_size: int = 4,
+                listing: str = DEFAULT_LISTING) -> DataFrame:
+    """Ingest a month, then label its fresh pages with the model; the result
+    is stored partitioned by label and returned: archive, record_no, url,
+    label, size, error."""
+    from newsmill.plans.labels import label_pages
+
+    run = _run(spark, folder, listing)
+    labelled = label_pages(run.pages, make_predict_fn, batch_size).select(
+        "archive", "record_no", "url", "label", F.octet_length("html").cast("long").alias("size"), "error"
+    )
+    out = f"{run.root}/labelled"
+    (labelled.withColumn("label_part", F.coalesce(F.col("label"), F.lit("failed")))
+     .write.partitionBy("label_part").parquet(out))
+    return spark.read.parquet(out).select("archive", "record_no", "url", "label", "size", "error")
