@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +33,9 @@ def build_session(master: str = "local[*]", app: str = "newsmill", shuffle_parti
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -77,3 +80,30 @@ def ensure_local_dir(uri: str) -> str:
     path = local_path(uri)
     os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in every Python worker of the session.
+
+    The package is zipped once per application into the shared folder and
+    added with ``addPyFile``, so executors import it whatever their working
+    directory or environment.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = ensure_local_dir(f"{shared_dir(spark).rstrip('/')}/newsmill/packages")
+    archive = os.path.join(target, f"newsmill-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)

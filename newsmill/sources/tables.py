@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsmill.session import ship_package
+
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside a dataset folder."""
@@ -15,4 +17,5 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table; filters and projections applied later are
     pushed into the scan by the optimizer."""
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, name))
