@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space: tab, LF, VT, FF, CR, space, NEL, NBSP, OGHAM SPACE MARK,
 # U+2000..U+200A, LINE SEPARATOR, PARAGRAPH SEPARATOR, NNBSP, MMSP, IDEOGRAPHIC SPACE.
+UNICODE_WS_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 UNICODE_WS = "\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 # The white space HTML markup collapses: tab, LF, FF, CR and space.
 MARKUP_WS = "\\t\\n\\f\\r "
@@ -25,7 +30,7 @@ def byte_length(c: Column) -> Column:
 
 def trim_unicode(c: Column) -> Column:
     """Trim Unicode White_Space at both ends."""
-    return F.regexp_replace(c, f"\\A[{UNICODE_WS}]+|[{UNICODE_WS}]+\\z", "")
+    return F.btrim(c, F.lit(UNICODE_WS_CHARS))
 
 
 def normalize_text(c: Column) -> Column:
@@ -34,7 +39,8 @@ def normalize_text(c: Column) -> Column:
     U+001C..U+001F and zero-width characters are not white space and stay.
     Null stays null; applying it twice changes nothing.
     """
-    return trim_unicode(F.regexp_replace(c, f"[{UNICODE_WS}]+", " "))
+    spaced = F.translate(c, UNICODE_WS_CHARS, " " * len(UNICODE_WS_CHARS))
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
 
 
 def collapse_markup_whitespace(c: Column) -> Column:

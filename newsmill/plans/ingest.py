@@ -32,7 +32,7 @@ from newsmill.operators import archives as A
 from newsmill.operators.markup import clean_html
 from newsmill.operators.responses import archive_stats, classified_responses
 from newsmill.operators.rules import DEFAULT_RULES, RuleSet, load_rule_set
-from newsmill.session import fresh_dir
+from newsmill.session import fresh_dir, spread
 from newsmill.sinks.wrc import export_files, wrc_record
 from newsmill.sources import manifest as Mf
 from newsmill.sources.tables import read_table
@@ -98,7 +98,7 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
 
     to_read = outcomes.filter(F.col("state").isin("incomplete", "ingested")).select("archive")
     recs = records.join(to_read, "archive", "left_semi")
-    classified = classified_responses(recs)
+    classified = classified_responses(spread(recs))
     year, month = Mf.listing_year(F.lit(listing)), Mf.listing_month(F.lit(listing))
 
     pages = classified.filter(F.col("reason").isNull()).select(

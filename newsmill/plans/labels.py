@@ -15,7 +15,7 @@ from newsmill.functions.prompts import parse_label
 from newsmill.operators.classify import classify
 from newsmill.operators.responses import split_rejects
 from newsmill.plans.text import non_empty_text, with_prompts
-from newsmill.session import fresh_dir
+from newsmill.session import fresh_dir, spread
 from newsmill.sinks.wrc import wrc_record
 from newsmill.sources.tables import read_table
 from newsmill.sources.wrc import read_wrc as _read_wrc, wrc_rejects as _wrc_rejects
@@ -72,7 +72,7 @@ def _replies(spark, folder):
 
 
 def _good(spark, folder):
-    return _read_wrc(read_table(spark, folder, "wrc_records"))
+    return spread(_read_wrc(read_table(spark, folder, "wrc_records")))
 
 
 def latest_replies_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,12 @@ from newsmill.functions.text import collapse_markup_whitespace
 from newsmill.operators import markup as M
 from newsmill.operators.responses import response_pages as _response_pages
 from newsmill.operators.rules import load_rule_set, validate_rules as _validate_rules
+from newsmill.session import spread
 from newsmill.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return _response_pages(read_table(spark, folder, "warc_records"))
+    return spread(_response_pages(read_table(spark, folder, "warc_records")))
 
 
 def _rules(spark: SparkSession, folder: str, rule_set: str = "default"):
@@ -90,7 +91,7 @@ def pages_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page of the shared page table."""
     rules = _rules(spark, folder)
     return (
-        read_table(spark, folder, "pages")
+        spread(read_table(spark, folder, "pages"))
         .select("page_id", "url", M.cleaned_text(F.col("html"), rules).alias("text"))
         .filter(F.col("text") != "")
     )

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -107,3 +107,18 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(archive)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before a Python pass.
+
+    A small input can scan as fewer partitions than the cluster has cores
+    (a Parquet row group is never split), which would leave the per-page
+    Python work on a few cores.  Only then are the rows redistributed; a
+    large input already has enough partitions and is left as it is, with
+    no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
