@@ -69,9 +69,9 @@ def rule_reason(kind: Column, pattern: Column) -> Column:
     """
     keyword_core = F.regexp_replace(F.regexp_replace(pattern, r"^\^", ""), r"\$$", "")
     return (
-        F.when(~kind.isin(*RULE_KINDS), F.lit("unknown_kind"))
-        .when(pattern == "", F.lit("empty"))
+        F.when(pattern == "", F.lit("empty"))
         .when((kind == "class_keywords") & (keyword_core == ""), F.lit("empty"))
+        .when(~kind.isin(*RULE_KINDS), F.lit("unknown_kind"))
     )
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsmill import sql_parts as _sql
 from newsmill.operators import archives as A
 from newsmill.operators.markup import clean_html
 from newsmill.operators.responses import archive_stats, classified_responses
@@ -299,3 +300,82 @@ def label_month(spark: SparkSession, folder: str, make_predict_fn, batch_size: i
     (labelled.withColumn("label_part", F.coalesce(F.col("label"), F.lit("failed")))
      .write.partitionBy("label_part").parquet(out))
     return spark.read.parquet(out).select("archive", "record_no", "url", "label", "size", "error")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+
+READ_MANIFEST_SQL = f"""
+SELECT line_no, path,
+       CAST(split_part(listing, '/', 1) AS INTEGER) AS year,
+       CAST(split_part(listing, '/', 2) AS INTEGER) AS month
+FROM (SELECT line_no, listing, trim(line, {_sql.LINE_SPACE}) AS path
+      FROM manifest_lines WHERE listing = '{DEFAULT_LISTING}')
+WHERE path <> ''"""
+
+VALIDATE_PATHS_SQL = f"""
+WITH {_sql.valid_paths_cte()}
+SELECT line_id, listing, path, year, month FROM valid"""
+
+OUTPUT_NAMES_SQL = f"""
+WITH {_sql.valid_paths_cte()}
+SELECT line_id, path, output_name FROM valid"""
+
+READ_LEDGER_SQL = f"""
+WITH {_sql.ledger_cte()}
+SELECT output_name FROM ledger WHERE listing = '{DEFAULT_LISTING}'"""
+
+PENDING_ARCHIVES_SQL = f"""
+WITH {_sql.valid_paths_cte()}, {_sql.ledger_cte()}
+SELECT DISTINCT path, output_name FROM valid v
+WHERE listing = '{DEFAULT_LISTING}'
+  AND NOT EXISTS (SELECT 1 FROM ledger d WHERE d.listing = v.listing AND d.output_name = v.output_name)"""
+
+PLAN_DOWNLOADS_SQL = f"""
+WITH {_sql.latest_probe_cte()},
+pending AS ({PENDING_ARCHIVES_SQL}),
+planned AS (
+  SELECT pending.path,
+         CASE WHEN p.http_status = 200 AND p.content_length > 0 THEN p.content_length END AS expected_bytes,
+         p.staged_length AS staged_bytes
+  FROM pending LEFT JOIN latest ON latest.path = pending.path)
+SELECT path, expected_bytes, staged_bytes,
+       CASE WHEN expected_bytes IS NULL THEN 'failed'
+            WHEN staged_bytes = expected_bytes THEN 'reuse'
+            WHEN staged_bytes IS NOT NULL THEN 'refetch'
+            ELSE 'fetch' END AS action
+FROM planned"""
+
+FETCH_ARCHIVES_SQL = f"""
+SELECT path,
+       CASE action WHEN 'reuse' THEN 'cached' WHEN 'failed' THEN 'failed' ELSE 'downloaded' END AS status,
+       CASE WHEN action <> 'failed' THEN expected_bytes END AS bytes
+FROM ({PLAN_DOWNLOADS_SQL})"""
+
+RESUME_INGEST_SQL = f"""
+WITH {_sql.states_cte()}
+SELECT archive, output_name, state FROM states WHERE listing = '{DEFAULT_LISTING}'"""
+
+MARK_COMPLETED_SQL = f"""
+WITH {_sql.states_cte()}
+SELECT listing, output_name FROM states WHERE listing = '{DEFAULT_LISTING}' AND state = 'ingested'"""
+
+INGEST_REPORT_SQL = f"""
+WITH {_sql.states_cte()},
+lines AS (
+  SELECT listing, count(*) AS lines,
+         count(*) FILTER (WHERE NOT regexp_matches(path, '{_sql.ARCHIVE_NAME}')) AS invalid
+  FROM (SELECT listing, trim(line, {_sql.LINE_SPACE}) AS path FROM manifest_lines) WHERE path <> ''
+  GROUP BY listing),
+per_state AS (
+  SELECT listing, count(*) AS archives,
+         count(*) FILTER (WHERE state = 'done') AS done,
+         count(*) FILTER (WHERE state = 'ingested') AS ingested,
+         count(*) FILTER (WHERE state = 'incomplete') AS incomplete,
+         count(*) FILTER (WHERE state = 'fetch_failed') AS fetch_failed
+  FROM states GROUP BY listing)
+SELECT m.listing, coalesce(lines, 0) AS lines, coalesce(invalid, 0) AS invalid,
+       coalesce(archives, 0) AS archives, coalesce(done, 0) AS done, coalesce(ingested, 0) AS ingested,
+       coalesce(incomplete, 0) AS incomplete, coalesce(fetch_failed, 0) AS fetch_failed
+FROM (SELECT DISTINCT listing FROM manifest_lines) m
+LEFT JOIN lines USING (listing) LEFT JOIN per_state USING (listing)"""

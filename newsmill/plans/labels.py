@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsmill import sql_parts as _sql
 from newsmill.functions.prompts import parse_label
 from newsmill.operators.classify import classify
 from newsmill.operators.responses import split_rejects
@@ -212,3 +213,60 @@ def retry_failed_labels(spark: SparkSession, folder: str, make_predict_fn, batch
     ).write.mode("append").parquet(log_dir))
     new = latest_replies(spark.read.parquet(log_dir).join(failed, KEY, "left_semi"))
     return parse_labels(new)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_WRC_CHECKED = f"""
+  SELECT wrc_file, record_no, url0 AS url, size_line, s, html,
+    CASE WHEN NOT regexp_matches(s, '^[+-]?[0-9]+$') OR (s LIKE '-%' AND ltrim(substr(s, 2), '0') <> '')
+           THEN 'bad_size'
+         WHEN length(ltrim(ltrim(s, '+-'), '0')) > 18 OR CAST(s AS BIGINT) <> strlen(html)
+           THEN 'size_mismatch' END AS reason
+  FROM (SELECT *, trim(url, {_sql.UNICODE_SPACE}) AS url0, trim(size_line, {_sql.UNICODE_SPACE}) AS s
+        FROM wrc_records)"""
+
+READ_WRC_SQL = f"""
+SELECT wrc_file, record_no, url, CAST(s AS BIGINT) AS size, html FROM ({_WRC_CHECKED}) WHERE reason IS NULL"""
+
+WRC_REJECTS_SQL = f"""
+SELECT wrc_file, record_no, url, size_line, reason FROM ({_WRC_CHECKED}) WHERE reason IS NOT NULL"""
+
+HEAD_RECORDS_SQL = f"""
+SELECT wrc_file, record_no, url, size, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY wrc_file ORDER BY record_no) AS rn FROM ({READ_WRC_SQL}))
+WHERE rn <= 100"""
+
+LATEST_REPLIES_SQL = """
+SELECT wrc_file, record_no, r.reply_id, r.batch_no, r.answer, r.error FROM (
+  SELECT wrc_file, record_no,
+         arg_max(struct_pack(reply_id := reply_id, batch_no := batch_no, answer := answer, error := error),
+                 (replied_at, reply_id)) AS r
+  FROM model_replies GROUP BY wrc_file, record_no)"""
+
+PARSE_LABELS_SQL = f"""
+SELECT wrc_file, record_no,
+  CASE WHEN answer IS NOT NULL THEN coalesce(nullif(regexp_extract(
+         lower(string_split(answer, '- unknown' || chr(10) || chr(10) || 'Label:')[-1]),
+         '(^|[^\\p{{L}}\\p{{N}}_])(article|error|unknown)([^\\p{{L}}\\p{{N}}_]|$)', 2), ''), 'unknown') END AS label,
+  CASE WHEN answer IS NULL THEN error END AS error
+FROM ({LATEST_REPLIES_SQL})"""
+
+GUARD_BATCHES_SQL = f"""
+SELECT wrc_file, record_no, batch_no, error FROM ({LATEST_REPLIES_SQL}) WHERE error IS NOT NULL"""
+
+ARTICLE_PAGES_SQL = f"""
+SELECT w.wrc_file, w.record_no, w.url, w.html
+FROM ({READ_WRC_SQL}) w JOIN ({PARSE_LABELS_SQL}) l USING (wrc_file, record_no)
+WHERE l.label = 'article'"""
+
+_LABELLED = f"""
+SELECT w.wrc_file, w.record_no, coalesce(l.label, 'failed') AS label,
+       w.url || chr(10) || coalesce(l.label, 'failed') || chr(10) || CAST(strlen(w.html) AS VARCHAR)
+         || chr(10) || w.html AS record
+FROM ({READ_WRC_SQL}) w JOIN ({PARSE_LABELS_SQL}) l USING (wrc_file, record_no)"""
+
+WRITE_LABELED_SQL = _LABELLED
+
+LABEL_COUNTS_SQL = f"""
+SELECT wrc_file, label, count(*) AS pages FROM ({_LABELLED}) GROUP BY wrc_file, label"""

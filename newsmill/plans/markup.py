@@ -95,3 +95,34 @@ def pages_clean_text(spark: SparkSession, folder: str) -> DataFrame:
         .select("page_id", "url", M.cleaned_text(F.col("html"), rules).alias("text"))
         .filter(F.col("text") != "")
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+VALIDATE_RULES_SQL = r"""
+SELECT rule_id, rule_set, rule_kind, pattern, reason IS NULL AS accepted, reason
+FROM (SELECT *,
+        CASE WHEN pattern = '' THEN 'empty'
+             WHEN rule_kind = 'class_keywords'
+                  AND regexp_replace(regexp_replace(pattern, '^\^', ''), '\$$', '') = '' THEN 'empty'
+             WHEN rule_kind NOT IN ('tags', 'classes', 'class_keywords', 'attribute_prefixes', 'attributes')
+                  THEN 'unknown_kind'
+        END AS reason
+      FROM cleaning_rules)"""
+
+# Visible text of the shared pages.  These regexes fit the fixed template of
+# that table only (nav, footer, script, style and one 'ad' block, entities
+# &amp; and &quot;); they check the result and are no way to clean HTML.
+PAGES_CLEAN_TEXT_SQL = r"""
+SELECT * FROM (
+  SELECT page_id, url,
+    trim(regexp_replace(
+      regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(html,
+        '(?s)<!--.*?-->', '', 'g'),
+        '(?s)<script>.*?</script>|<style>.*?</style>|<nav>.*?</nav>|<footer>.*?</footer>|<div class="ad">.*?</div>', '', 'g'),
+        '<[^>]*>', '', 'g'),
+        '&quot;?', '"', 'g'),
+        '&amp;?', '&', 'g'),
+      '[\t-\r\x{85}\p{Z}]+', ' ', 'g')) AS text
+  FROM pages
+) WHERE text <> ''"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill import sql_parts as _sql
 from newsmill.operators import responses as R
 from newsmill.sources.tables import read_table
 
@@ -54,3 +55,22 @@ def archive_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Record, response, page and reject counts per archive, and whether
     the archive was read completely."""
     return R.archive_stats(_records(spark, folder))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_CL = _sql.header_value("Content-Length")
+
+READ_WARC_SQL = f"""
+SELECT archive, record_no, header_lines, payload,
+  CASE WHEN regexp_matches(cl, '^[0-9]+$') AND length(ltrim(cl, '0')) <= 18
+            AND CAST(cl AS BIGINT) = octet_length(payload) THEN NULL
+       WHEN regexp_matches(cl, '^[0-9]+$')
+            AND (length(ltrim(cl, '0')) > 18 OR CAST(cl AS BIGINT) > octet_length(payload)) THEN 'short_payload'
+       ELSE 'bad_length' END AS error
+FROM (SELECT *, {_CL} AS cl FROM warc_records)"""
+
+RESPONSES_SQL = f"""
+SELECT record_id, archive, record_no, coalesce({_sql.header_value("WARC-Target-URI")}, '') AS url, payload
+FROM warc_records
+WHERE {_sql.header_value("WARC-Type")} = 'response'"""
