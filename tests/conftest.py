@@ -3,10 +3,21 @@ import sys
 import tempfile
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from newsmill.session import ship_package
+
+
+def pytest_collection_modifyitems(session, config, items):
+    """Functions defined in test modules (stand-in models and the like) run
+    inside Spark tasks, whose workers cannot import the test modules; ship
+    them by value."""
+    for module in {item.module for item in items}:
+        cloudpickle.register_pickle_by_value(module)
+
 
 def data_dir(name: str) -> str:
     """A dataset folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
@@ -27,6 +38,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    ship_package(session)
     yield session
     session.stop()
 
