@@ -153,30 +153,48 @@ def archive_completeness(records: DataFrame) -> DataFrame:
     )
 
 
-def archive_states(manifest_lines: DataFrame, ledger_lines: DataFrame, probes: DataFrame,
-                   records: DataFrame) -> DataFrame:
-    """Outcome of every distinct valid listed archive: listing, archive,
-    output_name, state.
+def plan_archives(manifest_lines: DataFrame, ledger_lines: DataFrame, probes: DataFrame) -> DataFrame:
+    """Every distinct valid listed archive with what to do about it:
+    listing, archive, output_name, step.
 
-    'done' when the listing's ledger names it; else 'fetch_failed' when its
-    latest probe gives no usable size; else 'incomplete' when the archive
-    was cut short (its pages are written, it stays pending); else
-    'ingested'.  Only pending, fetchable archives are looked up in the
-    record table.
+    step is 'done' when the listing's ledger names it, 'fetch_failed' when
+    its latest probe gives no usable size, else 'read'.  Decided from the
+    small tables alone, before any archive is fetched or read.
     """
     listed = listed_archives(manifest_lines)
     done = ledger_entries(ledger_lines).distinct().withColumn("is_done", F.lit(True))
     plan = plan_downloads(listed.join(done, ["listing", "output_name"], "left"), probes)
-    to_read = plan.filter(F.col("is_done").isNull() & (F.col("action") != "failed"))
-    complete = archive_completeness(
-        records.join(to_read.select(F.col("path").alias("archive")).distinct(), "archive", "left_semi")
-    ).withColumnRenamed("archive", "path")
-    state = (
+    step = (
         F.when(F.col("is_done"), "done")
         .when(F.col("action") == "failed", "fetch_failed")
+        .otherwise("read")
+    )
+    return plan.select("listing", F.col("path").alias("archive"), "output_name", step.alias("step"))
+
+
+def final_states(plan: DataFrame, complete: DataFrame) -> DataFrame:
+    """listing, archive, output_name, state from plan_archives rows and the
+    (archive, complete) flags of the archives that were read.
+
+    'incomplete': read but cut short (its pages are written, it stays
+    pending); 'ingested': read completely (an archive with no records at
+    all counts as complete).
+    """
+    state = (
+        F.when(F.col("step") != "read", F.col("step"))
         .when(~F.coalesce(F.col("complete"), F.lit(True)), "incomplete")
         .otherwise("ingested")
     )
-    return plan.join(complete, "path", "left").select(
-        "listing", F.col("path").alias("archive"), "output_name", state.alias("state")
-    )
+    return plan.join(complete, "archive", "left").select("listing", "archive", "output_name", state.alias("state"))
+
+
+def archive_states(manifest_lines: DataFrame, ledger_lines: DataFrame, probes: DataFrame,
+                   records: DataFrame) -> DataFrame:
+    """Outcome of every distinct valid listed archive: listing, archive,
+    output_name, state ('done', 'fetch_failed', 'incomplete' or
+    'ingested').  Only archives to be read are looked up in the record
+    table."""
+    plan = plan_archives(manifest_lines, ledger_lines, probes)
+    to_read = plan.filter(F.col("step") == "read").select("archive").distinct()
+    complete = archive_completeness(records.join(to_read, "archive", "left_semi"))
+    return final_states(plan, complete)

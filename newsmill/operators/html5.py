@@ -119,6 +119,16 @@ _TAG_NAME = re.compile(r"[^\t\n\f />]*")
 _SPACES = re.compile(r"[\t\n\f ]*")
 _ATTR_NAME = re.compile(r"[^\t\n\f />][^\t\n\f /=>]*")
 _UNQUOTED = re.compile(r"[^\t\n\f >]*")
+# An ordinary start tag: a plain name, then attributes whose names hold no
+# quote, '<' or '=' and whose values are quoted or plainly unquoted.  Other
+# tags take the general path below.
+_SIMPLE_TAG = re.compile(
+    r"""([a-zA-Z][a-zA-Z0-9-]*)((?:[\t\n\f ]+[^\t\n\f />="'<]+"""
+    r"""(?:[\t\n\f ]*=[\t\n\f ]*(?:"[^"]*"|'[^']*'|[^\t\n\f >"'=<`]+))?)*)[\t\n\f ]*(/?)>"""
+)
+_SIMPLE_ATTR = re.compile(
+    r"""[\t\n\f ]+([^\t\n\f />="'<]+)(?:[\t\n\f ]*=[\t\n\f ]*(?:"([^"]*)"|'([^']*)'|([^\t\n\f >"'=<`]+)))?"""
+)
 
 
 def _unescape_attr(value):
@@ -244,6 +254,19 @@ class Tokenizer:
 
     def _tag(self, pos, start):
         s = self.s
+        if start:
+            m = _SIMPLE_TAG.match(s, pos)
+            if m is not None:
+                attrs = []
+                seen = set()
+                for aname, dq, sq, uq in _SIMPLE_ATTR.findall(m.group(2)):
+                    aname = _lower(aname)
+                    if aname in seen:
+                        continue
+                    seen.add(aname)
+                    value = dq or sq or uq
+                    attrs.append((aname, _unescape_attr(value) if "&" in value else value))
+                return ("start", _lower(m.group(1)), attrs, m.group(3) == "/"), m.end()
         n = len(s)
         m = _TAG_NAME.match(s, pos)
         name = _lower(m.group()).replace("\x00", "�")
@@ -309,6 +332,14 @@ class TreeBuilder:
         self.quirks = False
         self.foster = False
         self.skip_lf = False
+        self._handlers = {
+            mode: getattr(self, "_" + mode.replace(" ", "_"))
+            for mode in (
+                "initial", "before html", "before head", "in head", "text", "after head", "in body",
+                "in table", "in caption", "in column group", "in table body", "in row", "in cell",
+                "in select", "in select in table", "after body", "after after body",
+            )
+        }
 
     # -- helpers
     @property
@@ -616,11 +647,12 @@ class TreeBuilder:
         return self.doc
 
     def process(self, token):
+        handlers = self._handlers
         while True:
-            if self._foreign(token):
+            cur = self.open[-1] if self.open else None
+            if cur is not None and cur.ns != HTML_NS and self._foreign(token):
                 return
-            handler = getattr(self, "_" + self.mode.replace(" ", "_"))
-            if not handler(token):
+            if not handlers[self.mode](token):
                 return
 
     def _foreign(self, token):

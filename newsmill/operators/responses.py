@@ -151,19 +151,46 @@ def split_rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def record_outcomes(records: DataFrame) -> DataFrame:
+    """Every record once, with what became of it: archive, record_no,
+    record_id, kind ('page', 'reject' or 'other' for non-responses), url,
+    reason (rejects only), html (decoded body, pages only) and cut_short
+    (the record declares more payload bytes than it holds).
+
+    One pass over the payloads yields pages, rejects and the per-record
+    flags that archive counts and completeness are computed from.
+    """
+    flagged = with_http_body(warc_headers(records))
+    response = is_response()
+    reason = F.when(response, F.coalesce(length_error(), F.col("body_error")))
+    kind = F.when(~response, F.lit("other")).when(reason.isNull(), F.lit("page")).otherwise(F.lit("reject"))
+    return flagged.select(
+        "archive", "record_no", "record_id",
+        kind.alias("kind"),
+        F.when(response, F.coalesce(header(F.col("headers"), "WARC-Target-URI"), F.lit(""))).alias("url"),
+        reason.alias("reason"),
+        F.when(kind == "page", repair_utf8(F.col("body"))).alias("html"),
+        cut_short().alias("cut_short"),
+    )
+
+
+def stats_from_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Per archive: records, responses, pages, rejected, complete, from
+    record_outcomes rows (only their small columns are read)."""
+    return outcomes.groupBy("archive").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("kind") != "other").alias("responses"),
+        F.count_if(F.col("kind") == "page").alias("pages"),
+        F.count_if(F.col("kind") == "reject").alias("rejected"),
+        (~F.bool_or(F.col("cut_short"))).alias("complete"),
+    )
+
+
 def archive_stats(records: DataFrame) -> DataFrame:
     """Per archive: records, responses, pages, rejected and complete.
 
     One hash aggregation with map-side partial aggregation, so a large
     archive costs one partial row per input partition in the shuffle.
     """
-    flagged = with_http_body(warc_headers(records))
-    response = is_response()
-    rejected = response & (length_error().isNotNull() | F.col("body_error").isNotNull())
-    return flagged.groupBy("archive").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(response).alias("responses"),
-        F.count_if(response & ~rejected).alias("pages"),
-        F.count_if(rejected).alias("rejected"),
-        (~F.bool_or(cut_short())).alias("complete"),
-    )
+    return stats_from_outcomes(record_outcomes(records.select("archive", "record_no", "record_id",
+                                                                 "header_lines", "payload")))

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from newsmill import sql_parts as _sql
 from newsmill.operators import archives as A
 from newsmill.operators.markup import clean_html
-from newsmill.operators.responses import archive_stats, classified_responses
+from newsmill.operators.responses import record_outcomes, stats_from_outcomes
 from newsmill.operators.rules import DEFAULT_RULES, RuleSet, load_rule_set
 from newsmill.session import fresh_dir, spread
 from newsmill.sinks.wrc import export_files, wrc_record
@@ -85,55 +85,48 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
                  root: str) -> IngestRun:
     """Build one listing's cleaned corpus below ``root``, resumably.
 
-    ``root`` holds corpus/, rejects/, stats/, ledger/ (appended ledger lines)
-    and outcomes/; rerunning with the same root continues where the last
-    run stopped and never duplicates rows.
+    The record table is read once: one write stores every record of the
+    archives read, partitioned by kind ('page', 'reject', 'other'), year,
+    month and archive, so ``root``/records/kind=page is the corpus and
+    ``root``/records/kind=reject the quarantine.  Counts, completeness and
+    archive states come from the small columns of what was written; the
+    ledger (``root``/ledger) is appended only after that write commits.
+    Rerunning with the same root continues where the last run stopped and
+    never duplicates rows.
     """
     run_id = fresh_dir(spark, "run").rsplit("/", 1)[-1]
-    ledger = ledger_with_appends(spark, ledger_lines, root)
-    listed = manifest_lines.filter(F.col("listing") == listing)
-    states = A.archive_states(listed, ledger.filter(F.col("listing") == listing), probes, records)
-    outcomes_path = f"{root}/outcomes/{run_id}"
-    states.write.parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-
-    to_read = outcomes.filter(F.col("state").isin("incomplete", "ingested")).select("archive")
+    ledger = ledger_with_appends(spark, ledger_lines, root).filter(F.col("listing") == listing)
+    plan_path = f"{root}/plans/{run_id}"
+    A.plan_archives(manifest_lines.filter(F.col("listing") == listing), ledger, probes).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    to_read = plan.filter(F.col("step") == "read").select("archive").distinct()
+
     recs = records.join(to_read, "archive", "left_semi")
-    classified = classified_responses(spread(recs))
+    outcomes = record_outcomes(spread(recs))
     year, month = Mf.listing_year(F.lit(listing)), Mf.listing_month(F.lit(listing))
-
-    pages = classified.filter(F.col("reason").isNull()).select(
-        "record_no", "url", clean_html(F.col("html"), rules).alias("html"), "archive",
-    ).select(
-        "record_no", "url", F.octet_length("html").cast("long").alias("size"), "html",
-        year.alias("year"), month.alias("month"), "archive",
-    )
-    (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "archive").parquet(f"{root}/corpus"))
-
-    rejects = classified.filter(F.col("reason").isNotNull()).select(
-        "record_id", "record_no", "url", "reason", year.alias("year"), month.alias("month"), "archive"
-    )
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "archive").parquet(f"{root}/rejects"))
-
-    (archive_stats(recs).withColumn("year", year).withColumn("month", month)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(f"{root}/stats/run={run_id}"))
-
-    # The corpus partitions are committed; only now record finished archives.
-    appended = outcomes.filter(F.col("state") == "ingested").select("listing", F.col("output_name").alias("line"))
-    appended.write.mode("append").parquet(f"{root}/ledger")
-
-    corpus = spark.read.schema(CORPUS_SCHEMA).parquet(f"{root}/corpus").join(to_read, "archive", "left_semi")
-    return IngestRun(
-        pages=corpus.select("year", "month", "archive", "record_no", "url", "size", "html"),
-        outcomes=outcomes,
-        appended=outcomes.filter(F.col("state") == "ingested").select("listing", "output_name"),
-        rejects=spark.read.parquet(f"{root}/rejects").join(to_read, "archive", "left_semi"),
-        stats=spark.read.parquet(f"{root}/stats/run={run_id}"),
-        root=root,
+    stored = outcomes.withColumn("html", clean_html(F.col("html"), rules)).select(
+        "record_no", "record_id", "url", "reason", "cut_short",
+        F.octet_length("html").cast("long").alias("size"), "html",
+        "kind", year.alias("year"), month.alias("month"), "archive",
     )
+    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kind", "year", "month", "archive").parquet(f"{root}/records"))
+
+    written = spark.read.parquet(f"{root}/records").join(to_read, "archive", "left_semi")
+    stats = stats_from_outcomes(written.select("archive", "kind", "cut_short"))
+    states_path = f"{root}/outcomes/{run_id}"
+    A.final_states(plan, stats.select("archive", "complete")).write.parquet(states_path)
+    states = spark.read.parquet(states_path)
+
+    # The archives' partitions are committed; only now record finished archives.
+    appended = states.filter(F.col("state") == "ingested").select("listing", "output_name")
+    appended.select("listing", F.col("output_name").alias("line")).write.mode("append").parquet(f"{root}/ledger")
+
+    pages = written.filter(F.col("kind") == "page").select(
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        "archive", "record_no", "url", "size", "html")
+    rejects = written.filter(F.col("kind") == "reject").select("archive", "record_no", "record_id", "url", "reason")
+    return IngestRun(pages=pages, outcomes=states, appended=appended, rejects=rejects, stats=stats, root=root)
 
 
 def corpus_partitions(corpus: DataFrame) -> DataFrame:
