@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import trim_unicode
+from newsmill.functions.text import UNICODE_WS, trim_unicode
 
 def header_entries(header_lines: str = "header_lines") -> Column:
     """Header lines to an array of (k, v) in line order.
@@ -47,6 +47,21 @@ def with_headers(df, header_lines: str = "header_lines", out: str = "headers"):
     ).drop("__entries")
 
 
+_LINE_WS = UNICODE_WS.replace("\\n", "")
+
+
+def header_value(key: str, header_lines: str = "header_lines") -> Column:
+    """The trimmed value of the last header line whose trimmed key is
+    ``key`` ('' when no line has it), without building the whole map.
+
+    The lines are joined in reverse order, so the first regex match is the
+    last such line; the key is everything before a line's first ':'.
+    """
+    block = F.concat_ws("\n", F.reverse(F.col(header_lines)))
+    pattern = f"(?dm)^[{_LINE_WS}]*\\Q{key}\\E[{_LINE_WS}]*:([^\\n]*)$"
+    return trim_unicode(F.regexp_extract(block, pattern, 1))
+
+
 def header(headers: Column, key: str) -> Column:
     """One header value, null when absent."""
     return F.try_element_at(headers, F.lit(key))

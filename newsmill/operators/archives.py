@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsmill.operators.responses import cut_short, warc_headers
+from newsmill.operators.responses import cut_short
 from newsmill.sources.manifest import ledger_entries, output_name, validate_paths
 
 
@@ -148,7 +148,7 @@ def fetch_archives(plan: DataFrame, source_root: str, stage_root: str, max_paral
 def archive_completeness(records: DataFrame) -> DataFrame:
     """archive, complete: false when any record declares more payload bytes
     than it holds (the archive was cut short)."""
-    return warc_headers(records.select("archive", "header_lines", "payload")).groupBy("archive").agg(
+    return records.select("archive", "header_lines", "payload").groupBy("archive").agg(
         (~F.bool_or(cut_short())).alias("complete")
     )
 

@@ -17,7 +17,7 @@ from newsmill.functions.warc import (
     declared_equals,
     declared_exceeds,
     declared_length_is_digits,
-    header,
+    header_value,
     with_headers,
 )
 
@@ -33,8 +33,8 @@ def warc_headers(records: DataFrame) -> DataFrame:
 def length_error():
     """'short_payload' when the all-digit Content-Length exceeds the payload
     (the archive was cut inside this record), 'bad_length' when it is
-    missing, not all digits or smaller, else null.  Needs ``headers``."""
-    cl = header(F.col("headers"), "Content-Length")
+    missing, not all digits or smaller, else null."""
+    cl = header_value("Content-Length")
     size = F.octet_length("payload")
     digits = declared_length_is_digits(cl)
     return (
@@ -46,30 +46,27 @@ def length_error():
 
 def cut_short():
     """True when the record declares more payload bytes than it holds."""
-    cl = header(F.col("headers"), "Content-Length")
+    cl = header_value("Content-Length")
     return declared_length_is_digits(cl) & declared_exceeds(cl, F.octet_length("payload"))
 
 
 def read_warc(records: DataFrame) -> DataFrame:
     """Framed records with a length verdict: archive, record_no,
     header_lines, payload, error.  All record types are kept."""
-    return warc_headers(records).select(
+    return records.select(
         "archive", "record_no", "header_lines", "payload", length_error().alias("error")
     )
 
 
 def is_response():
-    return F.coalesce(header(F.col("headers"), "WARC-Type") == "response", F.lit(False))
+    """WARC-Type (last such line, trimmed) is exactly 'response'."""
+    return header_value("WARC-Type") == "response"
 
 
 def responses(records: DataFrame) -> DataFrame:
     """Response records (WARC-Type exactly 'response') with their target URL
-    ('' when absent) and payload.  Also carries headers for later checks."""
-    return (
-        warc_headers(records)
-        .filter(is_response())
-        .withColumn("url", F.coalesce(header(F.col("headers"), "WARC-Target-URI"), F.lit("")))
-    )
+    ('' when absent) and payload."""
+    return records.filter(is_response()).withColumn("url", header_value("WARC-Target-URI"))
 
 
 def with_http_body(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -80,19 +77,20 @@ def with_http_body(df: DataFrame, payload: str = "payload") -> DataFrame:
     is null and body_error is 'no_header_end'.  Byte offsets are found on
     the Latin-1 reading of the payload, where one byte is one character.
     """
-    latin = F.decode(F.col(payload), "ISO-8859-1")
-    crlf = F.locate(CRLFCRLF, latin)
-    lf = F.locate(LFLF, latin)
+    crlf, lf = F.col("__crlf"), F.col("__lf")
     use_crlf = (crlf > 0) & ((lf == 0) | (crlf < lf))
     start = F.when(use_crlf, crlf + 4).when(lf > 0, lf + 2)
     return (
-        df.withColumn("__start", start)
+        df.withColumn("__latin", F.decode(F.col(payload), "ISO-8859-1"))
+        .withColumn("__crlf", F.locate(CRLFCRLF, F.col("__latin")))
+        .withColumn("__lf", F.locate(LFLF, F.col("__latin")))
+        .withColumn("__start", start)
         .withColumn(
             "body",
             F.when(F.col("__start").isNotNull(), F.expr(f"substr({payload}, __start)")),
         )
         .withColumn("body_error", F.when(F.col("__start").isNull(), F.lit("no_header_end")))
-        .drop("__start")
+        .drop("__latin", "__crlf", "__lf", "__start")
     )
 
 
@@ -160,14 +158,14 @@ def record_outcomes(records: DataFrame) -> DataFrame:
     One pass over the payloads yields pages, rejects and the per-record
     flags that archive counts and completeness are computed from.
     """
-    flagged = with_http_body(warc_headers(records))
+    flagged = with_http_body(records)
     response = is_response()
     reason = F.when(response, F.coalesce(length_error(), F.col("body_error")))
     kind = F.when(~response, F.lit("other")).when(reason.isNull(), F.lit("page")).otherwise(F.lit("reject"))
     return flagged.select(
         "archive", "record_no", "record_id",
         kind.alias("kind"),
-        F.when(response, F.coalesce(header(F.col("headers"), "WARC-Target-URI"), F.lit(""))).alias("url"),
+        F.when(response, header_value("WARC-Target-URI")).alias("url"),
         reason.alias("reason"),
         F.when(kind == "page", repair_utf8(F.col("body"))).alias("html"),
         cut_short().alias("cut_short"),
