@@ -136,8 +136,7 @@ def corpus_partitions(corpus: DataFrame) -> DataFrame:
 
 def export_wrc(pages: DataFrame, out_dir: str) -> DataFrame:
     """Write one gzip WRC file per archive, named by its output name, pages
-    in record_no order; returns output_name, record_no, url, size per
-    written record (evaluate it to write)."""
+    in record_no order; returns output_name, record_no per written record."""
     named = pages.withColumn("output_name", Mf.output_name(F.col("archive")))
     written = export_files(named, "archive", F.col("output_name"), wrc_record(F.col("url"), F.col("html")),
                            out_dir)
@@ -227,10 +226,7 @@ def export_month_wrc(spark: SparkSession, folder: str) -> DataFrame:
     """Run a month's ingest, export it as gzip WRC files named by output
     name, and list the written records."""
     run = _run(spark, folder)
-    out = f"{run.root}/wrc"
-    report = f"{run.root}/wrc_report"
-    export_wrc(run.pages, out).write.parquet(report)
-    written = spark.read.parquet(report)
+    written = export_wrc(run.pages, f"{run.root}/wrc")
     pages = run.pages.withColumn("output_name", Mf.output_name(F.col("archive")))
     return written.join(pages.select("output_name", "record_no", "url", "size"), ["output_name", "record_no"])
 
@@ -273,8 +269,7 @@ def sample_archive(spark: SparkSession, folder: str, archive: str | None = None,
      .write.parquet(f"{out}/pages"))
     pages = spark.read.parquet(f"{out}/pages")
     name = F.regexp_replace(Mf.output_name(F.col("archive")), r"\.gz$", "")
-    export_files(pages, "archive", name, wrc_record(F.col("url"), F.col("html")), f"{out}/wrc",
-                 compress=False).write.parquet(f"{out}/wrc_report")
+    export_files(pages, "archive", name, wrc_record(F.col("url"), F.col("html")), f"{out}/wrc", compress=False)
     return pages.select("record_no", "url", F.octet_length("html").cast("long").alias("size"), "html")
 
 

@@ -13,7 +13,7 @@ from newsmill.sources.wrc import read_wrc, read_wrc_files
 
 def export_wrc_files(pages: DataFrame, out_dir: str) -> DataFrame:
     """Write good WRC rows back as one gzip WRC file per wrc_file, records in
-    record_no order; returns wrc_file, record_no, record once evaluated."""
+    record_no order; returns wrc_file, record_no of every written record."""
     record = wrc_record(F.col("url"), F.col("html"))
     written = export_files(pages.withColumn("__record", record), "wrc_file", F.col("wrc_file"),
                            F.col("__record"), out_dir)
@@ -25,8 +25,7 @@ def write_wrc(spark: SparkSession, folder: str) -> DataFrame:
     record's text (without its closing blank line)."""
     good = read_wrc(read_table(spark, folder, "wrc_records"))
     out = fresh_dir(spark, "wrc-export")
-    export_wrc_files(good, f"{out}/files").write.parquet(f"{out}/report")
-    written = spark.read.parquet(f"{out}/report")
+    written = export_wrc_files(good, f"{out}/files")
     return written.join(
         good.select("wrc_file", "record_no", wrc_record(F.col("url"), F.col("html")).alias("record")),
         ["wrc_file", "record_no"],
@@ -38,7 +37,7 @@ def wrc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     framing each record by its size line."""
     good = read_wrc(read_table(spark, folder, "wrc_records"))
     out = fresh_dir(spark, "wrc-round-trip")
-    export_wrc_files(good, f"{out}/files").write.parquet(f"{out}/report")
+    export_wrc_files(good, f"{out}/files")
     back = read_wrc_files(spark, f"{out}/files")
     return back.select(
         "wrc_file", "record_no", "url", F.trim(F.col("size_line")).cast("long").alias("size"), "html", "error"

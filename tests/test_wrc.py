@@ -45,7 +45,7 @@ def test_export_and_read_back(spark, scratch_dir):
     out = os.path.join(scratch_dir, "wrc")
     written = export_wrc_files(good, out).collect()
     assert len(written) == good.count()
-    assert sorted(os.listdir(out)) == ["f1.wrc.gz", "f2.wrc.gz"]
+    assert sorted(f for f in os.listdir(out) if not f.startswith("_")) == ["f1.wrc.gz", "f2.wrc.gz"]
     with gzip.open(os.path.join(out, "f1.wrc.gz"), "rb") as fh:
         raw = fh.read()
     assert raw.startswith("https://a.example/1\n10\n<p>한</p>\n\n\n0\n\n\n".encode("utf-8"))
@@ -73,3 +73,17 @@ def test_truncated_and_bad_files_report_errors(spark, scratch_dir):
     assert got[("cut.wrc.gz", 0)] is None and got[("cut.wrc.gz", 1)] == "size_mismatch"
     assert got[("size.wrc.gz", 0)] == "bad_size"
     assert any(k[0] == "torn.wrc.gz" and (v or "").startswith("truncated") for k, v in got.items())
+
+
+def test_a_file_split_over_many_tasks_stays_in_order(spark, scratch_dir):
+    # One hot file holding most rows is compressed by several tasks and joined in order.
+    rows = [("hot.wrc.gz", i, f"https://h.example/{i}", 1, str(i % 10)) for i in range(3000)]
+    rows += [("cold.wrc.gz", i, "u", 1, "c") for i in range(5)]
+    df = spark.createDataFrame(rows, "wrc_file string, record_no bigint, url string, size bigint, html string")
+    out = os.path.join(scratch_dir, "split")
+    export_wrc_files(df.repartition(6), out)
+    report = spark.read.parquet(os.path.join(out, "_done")).collect()
+    assert {r.file: r.parts for r in report}["hot.wrc.gz"] > 1
+    with gzip.open(os.path.join(out, "hot.wrc.gz"), "rb") as fh:
+        text = fh.read().decode("utf-8")
+    assert text == "".join(f"https://h.example/{i}\n1\n{i % 10}\n\n" for i in range(3000))
