@@ -94,3 +94,14 @@ def test_head_records_takes_smallest_record_numbers(spark):
     got = head_records(df.repartition(4), 100).collect()
     assert sorted(r.record_no for r in got if r.wrc_file == "hot") == list(range(100))
     assert sorted(r.record_no for r in got if r.wrc_file == "cold") == [3, 7]
+
+
+def test_batches_stay_full_across_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        df = spark.createDataFrame([(i, f"p{i}") for i in range(14)], "id int, prompt string").coalesce(1)
+        got = classify(df, echo_model, batch_size=3).orderBy("id").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r.batch for r in got] == [i // 3 for i in range(14)]
+    assert all(r.answer == r.prompt + "article" for r in got)
