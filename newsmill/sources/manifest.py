@@ -89,3 +89,30 @@ def ledger_entries(ledger_lines: DataFrame) -> DataFrame:
 def read_ledger(ledger_lines: DataFrame, listing: str) -> DataFrame:
     """Output names completed for one listing; repeated lines repeat."""
     return ledger_entries(ledger_lines.filter(F.col("listing") == listing)).select("output_name")
+
+
+def read_listing_file(spark, uri: str, listing: str) -> DataFrame:
+    """Raw lines of one month's listing file (gzip text such as
+    ``.../CC-NEWS/2025/03/warc.paths.gz``, decompressed by Spark) in the
+    shape of the manifest_lines table: line_id, listing, line_no, line.
+
+    A gzip file is read by one task, so line_no is the line's position.
+    """
+    lines = spark.read.text(uri).withColumnRenamed("value", "line")
+    ids = F.monotonically_increasing_id()
+    return lines.select(ids.alias("line_id"), F.lit(listing).alias("listing"), ids.alias("line_no"), "line")
+
+
+def read_ledger_file(spark, uri: str, listing: str) -> DataFrame:
+    """A plain-text completion ledger (one output name per line) in the shape
+    of the ledger_lines table: listing, line.  A missing file means nothing
+    is complete yet and gives no rows."""
+    from pyspark.sql import types as T
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        lines = spark.read.text(uri)
+    except AnalysisException:
+        return spark.createDataFrame([], T.StructType([T.StructField("listing", T.StringType()),
+                                                       T.StructField("line", T.StringType())]))
+    return lines.select(F.lit(listing).alias("listing"), F.col("value").alias("line"))
