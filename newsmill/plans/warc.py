@@ -57,6 +57,48 @@ def archive_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.archive_stats(_records(spark, folder))
 
 
+# Scheme, optional user info, then the host of an absolute URL.
+URL_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+# The archive's own time is in its file name: CC-NEWS-<yyyyMMddHHmmss>-<serial>.
+ARCHIVE_TIME = r"CC-NEWS-([0-9]{14})-"
+
+
+def host_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target host: responses, pages, rejects and page bytes.
+
+    A monthly crawl is dominated by a few hosts; this shows how much.  The
+    counts are one aggregation with map-side partial aggregation, so a host
+    holding a large share of all records costs one partial row per input
+    partition in the shuffle, not a third of the data in one task.
+    """
+    outcomes = R.record_outcomes(_records(spark, folder)).filter(F.col("kind") != "other")
+    host = F.lower(F.regexp_extract("url", URL_HOST, 1))
+    return outcomes.groupBy(host.alias("host")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("kind") == "page").alias("pages"),
+        F.count_if(F.col("kind") == "reject").alias("rejected"),
+        F.coalesce(F.sum(F.octet_length("html")), F.lit(0)).cast("long").alias("page_bytes"),
+    )
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive: responses, how many carry a WARC-Date before the
+    archive's own time (fetched earlier than the archive was opened), and
+    the largest such lag in hours."""
+    from newsmill.functions.warc import header_value
+
+    records = _records(spark, folder).filter(R.is_response())
+    opened = F.try_to_timestamp(F.regexp_extract("archive", ARCHIVE_TIME, 1), F.lit("yyyyMMddHHmmss"))
+    dated = F.try_to_timestamp(header_value("WARC-Date"), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    lag = (F.unix_timestamp(opened) - F.unix_timestamp(dated)) / 3600.0
+    flagged = records.select("archive", lag.alias("lag"))
+    return flagged.groupBy("archive").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(F.col("lag") > 0).alias("late"),
+        F.max(F.when(F.col("lag") > 0, F.col("lag"))).alias("max_lag_hours"),
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _CL = _sql.header_value("Content-Length")
