@@ -644,8 +644,32 @@ class TreeBuilder:
             if token[0] == "comment":
                 continue
             self.process(token)
+        self._end_of_file()
         return self.doc
 
+    def _end_of_file(self):
+        """At the end of input the missing html, head and body are created."""
+        if self.mode == "text":
+            self.open.pop()
+            self.mode = self._raw_parent_mode
+        if self.mode == "initial":
+            self.quirks = True
+            self.mode = "before html"
+        if self.mode == "before html":
+            el = Element("html")
+            self.doc.append(el)
+            self.open.append(el)
+            self.mode = "before head"
+        if self.mode == "before head":
+            self.head = self.insert("head")
+            self.mode = "in head"
+        if self.mode == "in head":
+            self.open.pop()
+            self.mode = "after head"
+        if self.mode == "after head":
+            self.insert("body")
+            self.mode = "in body"
+
     def process(self, token):
         handlers = self._handlers
         while True:

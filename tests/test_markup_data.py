@@ -62,3 +62,12 @@ def test_single_operators_touch_only_their_rule_kind(spark):
     comments = markup.strip_comments(spark, folder).collect()
     for row in comments:
         assert "-->" not in row.html.split("<!--")[0] or "<!--" not in row.html
+
+
+def test_serialised_trees_parse_back_to_themselves(spark):
+    from newsmill.operators import html5
+
+    pages = warc.response_pages(spark, data_dir("odd")).select("html").collect()
+    for row in pages:
+        once = html5.to_html(html5.parse(row.html))
+        assert html5.to_html(html5.parse(once)) == once
