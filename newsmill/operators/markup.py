@@ -162,14 +162,20 @@ def clean_html(html: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
     return collapse_markup_whitespace(prune_markup(strip_comments(html), rules))
 
 
-def cleaned_text(html: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
-    """Normalised visible text of a raw page after boilerplate removal.
+def raw_cleaned_text(html: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
+    """Visible text of a raw page after boilerplate removal, not yet
+    normalised.
 
     Parses once: the tree that cleaning prunes is the one whose text is
-    read, so this equals extract_text(clean_html(html)) without a second
-    parse.
+    read, so its normalised form equals extract_text(clean_html(html))
+    without a second parse.
     """
-    return normalize_text(_text_udf(rules, None)(strip_comments(html)))
+    return _text_udf(rules, None)(strip_comments(html))
+
+
+def cleaned_text(html: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
+    """Normalised visible text of a raw page after boilerplate removal."""
+    return normalize_text(raw_cleaned_text(html, rules))
 
 
 def extract_text(html: Column, block_separator: str | None = None) -> Column:

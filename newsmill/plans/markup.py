@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import collapse_markup_whitespace
+from newsmill.functions.text import collapse_markup_whitespace, normalize_text, trim_unicode
 from newsmill.operators import markup as M
 from newsmill.operators.responses import response_pages as _response_pages
 from newsmill.operators.rules import load_rule_set, validate_rules as _validate_rules
@@ -13,6 +13,17 @@ from newsmill.session import spread
 from newsmill.sources.tables import read_table
 
 
+def non_blank_text(df: DataFrame, col: str = "text") -> DataFrame:
+    """Keep rows whose text has a character other than white space, and
+    normalise that text.
+
+    The test is a cheap trim on the raw text (empty after normalising means
+    nothing but white space), so the optimizer does not run the
+    normalisation twice when it pushes the filter down.
+    """
+    return df.filter(trim_unicode(F.col(col)) != "").withColumn(col, normalize_text(F.col(col)))
+
+
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(_response_pages(read_table(spark, folder, "warc_records")))
 
@@ -80,20 +91,18 @@ def validate_rules(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every archived page once boilerplate is removed."""
     rules = _rules(spark, folder)
-    return (
-        _pages(spark, folder)
-        .select("record_id", "archive", "record_no", "url", M.cleaned_text(F.col("html"), rules).alias("text"))
-        .filter(F.col("text") != "")
+    return non_blank_text(
+        _pages(spark, folder).select("record_id", "archive", "record_no", "url",
+                                     M.raw_cleaned_text(F.col("html"), rules).alias("text"))
     )
 
 
 def pages_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page of the shared page table."""
     rules = _rules(spark, folder)
-    return (
+    return non_blank_text(
         spread(read_table(spark, folder, "pages"))
-        .select("page_id", "url", M.cleaned_text(F.col("html"), rules).alias("text"))
-        .filter(F.col("text") != "")
+        .select("page_id", "url", M.raw_cleaned_text(F.col("html"), rules).alias("text"))
     )
 
 
