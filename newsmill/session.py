@@ -65,6 +65,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/newsmill/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def is_local_uri(uri: str) -> bool:
+    """True for file: URIs and plain paths, which Python code in tasks can
+    open directly when the folder is mounted on every machine."""
+    return uri.startswith("file:") or "://" not in uri
+
+
 def local_path(uri: str) -> str:
     """Filesystem path of a file: URI (paths without a scheme pass through)."""
     if uri.startswith("file:"):
@@ -98,7 +104,13 @@ def ship_package(spark: SparkSession) -> None:
         return
     _SHIPPED.add(key)
     package = os.path.dirname(os.path.abspath(__file__))
-    target = ensure_local_dir(f"{shared_dir(spark).rstrip('/')}/newsmill/packages")
+    shared = shared_dir(spark)
+    if is_local_uri(shared):
+        target = ensure_local_dir(f"{shared.rstrip('/')}/newsmill/packages")
+    else:
+        # addPyFile serves a file from the driver to every executor, so the
+        # archive only has to exist on the driver.
+        target = tempfile.mkdtemp(prefix="newsmill-package-")
     archive = os.path.join(target, f"newsmill-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package):
