@@ -151,3 +151,25 @@ def test_cleaning_laws_hold_on_messy_pages():
             assert k not in DEFAULT_RULES.attributes
             assert not k.startswith(DEFAULT_RULES.attribute_prefixes)
     assert page_text(out) == "tboldmore"
+
+
+@pytest.mark.parametrize("page, expected", [
+    ("<a>1<p>2</a>3</p>", "<a>1</a><p><a>2</a>3</p>"),
+    ("<b>1<p>2</b>3</p>", "<b>1</b><p><b>2</b>3</p>"),
+    ("<p>1<ul><li>2</ul>3", "<p>1</p><ul><li>2</li></ul>3"),
+    ("<select><option>a<option>b</select>", "<select><option>a</option><option>b</option></select>"),
+    ("<div><table>x</table></div>", "<div>x<table></table></div>"),
+    ("x</p>", "x<p></p>"),
+    ("a<br></br>b", "a<br><br>b"),
+    ("<table><tr><td>1</td></tr><tr><td>2</table>",
+     "<table><tbody><tr><td>1</td></tr><tr><td>2</td></tr></tbody></table>"),
+    ("<ul><li>a<ul><li>b</ul><li>c</ul>", "<ul><li>a<ul><li>b</li></ul></li><li>c</li></ul>"),
+    ("<dl><dt>a<dd>b<dt>c</dl>", "<dl><dt>a</dt><dd>b</dd><dt>c</dt></dl>"),
+    ("<h1>a<h2>b</h1>c", "<h1>a</h1><h2>b</h2>c"),
+    ("<textarea>\n<b>x</b></textarea>", "<textarea>&lt;b&gt;x&lt;/b&gt;</textarea>"),
+    ("<pre>\n\nx</pre>", "<pre>\nx</pre>"),
+    ("<svg><path/><circle></circle></svg><p>t</p>", "<svg><path></path><circle></circle></svg><p>t</p>"),
+])
+def test_tree_construction_cases(page, expected):
+    doc = html5.parse("<!DOCTYPE html>" + page)
+    assert body_of(html5.to_html(doc)) == expected
