@@ -30,7 +30,7 @@ def test_framing_by_length(spark, scratch_dir):
         fh.write(good[0] + member(["WARC/1.0", "WARC-Type: response"], b"short", length=50, tail=b""))
     with open(os.path.join(folder, "torn.warc.gz"), "wb") as fh:
         blob = b"".join(good * 20)
-        fh.write(good[0] + blob[: len(blob) // 2])
+        fh.write(good[0] + blob[: len(blob) // 2 + 7])
     rows = read_warc_files(spark, os.path.join(scratch_dir, "warc")).collect()
     by_file = {}
     for r in rows:
