@@ -9,6 +9,7 @@ threshold, so nothing is broadcast on faith.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import urllib.request
 import uuid
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsmill.operators.responses import cut_short
+from newsmill.session import local_path
 from newsmill.sources.manifest import ledger_entries, output_name, validate_paths
 
 
@@ -53,11 +55,31 @@ def latest_probes(probes: DataFrame) -> DataFrame:
     )
 
 
-def plan_downloads(pending: DataFrame, probes: DataFrame) -> DataFrame:
+def staged_files(spark, stage_root: str) -> DataFrame:
+    """path (relative to ``stage_root``) and staged_length of every archive
+    already staged there.  Only file metadata is listed: the binaryFile
+    source reads no content when the content column is not selected.
+    Unfinished downloads (temporary '.part-' names) are left out."""
+    root = re.escape(local_path(stage_root).rstrip("/"))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage_root)
+             .select("path", "length"))
+    return files.filter(~F.col("path").contains(".part-")).select(
+        F.regexp_replace("path", f"^.*?{root}/", "").alias("path"), F.col("length").alias("staged_length")
+    )
+
+
+def plan_downloads(pending: DataFrame, probes: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """For each pending archive: expected_bytes, staged_bytes and action
-    ('reuse', 'refetch', 'fetch' or 'failed'), by its latest probe."""
+    ('reuse', 'refetch', 'fetch' or 'failed').
+
+    The expected size comes from the latest probe.  The staged size comes
+    from ``staged`` (see staged_files) when given, else from the staged
+    length the latest probe recorded.
+    """
     latest = latest_probes(probes)
     expected = F.when((F.col("http_status") == 200) & (F.col("content_length") > 0), F.col("content_length"))
+    if staged is not None:
+        latest = latest.drop("staged_length").join(staged, "path", "full")
     joined = pending.join(latest, "path", "left").select(
         *[c for c in pending.columns],
         expected.alias("expected_bytes"),

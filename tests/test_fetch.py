@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from newsmill.operators.archives import fetch_archives, fetch_status
 
 
@@ -36,3 +38,26 @@ def test_fetch_reuse_and_failure(spark, scratch_dir):
     assert not [f for f in os.listdir(os.path.join(stage, "a")) if ".part-" in f]
     status = {r.path: r.status for r in fetch_status(plan).collect()}
     assert status["a/three.warc.gz"] == "cached" and status["a/four.warc.gz"] == "failed"
+
+
+def test_plan_against_the_staging_folder(spark, scratch_dir):
+    from newsmill.operators.archives import plan_downloads, staged_files
+
+    stage = os.path.join(scratch_dir, "stage")
+    os.makedirs(os.path.join(stage, "m"))
+    # Made-up staged files for the test: one whole, one short, one unfinished download.
+    for name, size in (("m/whole.warc.gz", 10), ("m/short.warc.gz", 4), ("m/new.warc.gz.part-abc", 3)):
+        with open(os.path.join(stage, name), "wb") as fh:
+            fh.write(b"z" * size)
+    pending = spark.createDataFrame(
+        [("m/whole.warc.gz", "whole"), ("m/short.warc.gz", "short"), ("m/new.warc.gz", "new"), ("m/gone.warc.gz", "g")],
+        "path string, output_name string")
+    probes = spark.createDataFrame(
+        [(1, "m/whole.warc.gz", 200, 10, None), (2, "m/short.warc.gz", 200, 10, 10),
+         (3, "m/new.warc.gz", 200, 3, None), (4, "m/gone.warc.gz", 404, None, None)],
+        "probe_id bigint, path string, http_status int, content_length bigint, staged_length bigint",
+    ).withColumn("probed_at", F.current_timestamp())
+    plan = {r.path: (r.staged_bytes, r.action)
+            for r in plan_downloads(pending, probes, staged_files(spark, stage)).collect()}
+    assert plan == {"m/whole.warc.gz": (10, "reuse"), "m/short.warc.gz": (4, "refetch"),
+                    "m/new.warc.gz": (None, "fetch"), "m/gone.warc.gz": (None, "failed")}
