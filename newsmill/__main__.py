@@ -1,9 +1,12 @@
 """Command line: monthly ingest and page validation.
 
     python -m newsmill ingest --tables DIR --listing 2025/03 --out DIR
+    python -m newsmill ingest --listing-file URI --source URL --stage DIR --listing 2025/03 --out DIR
     python -m newsmill validate --tables DIR --model package.module:factory --out DIR
 
-``--tables`` is a folder of input tables (Parquet).  ``--out`` should be
+``--tables`` is a folder of input tables (Parquet).  The second form reads a
+month's ``warc.paths.gz`` and fetches the archives from ``--source`` (a URL
+prefix) into ``--stage`` (shared storage) before reading them.  ``--out`` should be
 shared storage on a cluster; the ingest keeps its corpus, rejects, outcomes
 and ledger there, so running it again continues where it stopped.
 """
@@ -24,7 +27,11 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="newsmill")
     sub = parser.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest", help="build a month's cleaned corpus, resumably")
-    ing.add_argument("--tables", required=True)
+    ing.add_argument("--tables", help="folder of input tables")
+    ing.add_argument("--listing-file", help="the month's listing file, instead of --tables")
+    ing.add_argument("--ledger-file", help="plain-text ledger of completed output names")
+    ing.add_argument("--source", help="URL prefix the listed archive paths are fetched from")
+    ing.add_argument("--stage", help="shared folder the archives are staged in")
     ing.add_argument("--listing", required=True, help="YYYY/MM")
     ing.add_argument("--rule-set", default="default")
     ing.add_argument("--out", required=True)
@@ -42,13 +49,23 @@ def main(argv=None) -> int:
 
     spark = build_session(args.master) if args.master else build_session()
     if args.command == "ingest":
-        from newsmill.operators.rules import load_rule_set
-        from newsmill.plans.ingest import ingest_month
+        from newsmill.operators.rules import DEFAULT_RULES, load_rule_set
+        from newsmill.plans.ingest import ingest_month, ingest_month_from_files
 
-        tables = [read_table(spark, args.tables, t)
-                  for t in ("manifest_lines", "ledger_lines", "archive_probes", "warc_records")]
-        rules = load_rule_set(read_table(spark, args.tables, "cleaning_rules"), args.rule_set)
-        run = ingest_month(spark, *tables, rules, args.listing, args.out)
+        if args.listing_file:
+            if not (args.source and args.stage):
+                parser.error("--listing-file needs --source and --stage")
+            rules = (load_rule_set(read_table(spark, args.tables, "cleaning_rules"), args.rule_set)
+                     if args.tables else DEFAULT_RULES)
+            run = ingest_month_from_files(spark, args.listing_file, args.listing, args.source, args.stage,
+                                          args.out, rules, args.ledger_file)
+        else:
+            if not args.tables:
+                parser.error("give --tables or --listing-file")
+            tables = [read_table(spark, args.tables, t)
+                      for t in ("manifest_lines", "ledger_lines", "archive_probes", "warc_records")]
+            rules = load_rule_set(read_table(spark, args.tables, "cleaning_rules"), args.rule_set)
+            run = ingest_month(spark, *tables, rules, args.listing, args.out)
         for row in run.outcomes.groupBy("state").count().collect():
             print(f"{row['state']}\t{row['count']}")
     else:

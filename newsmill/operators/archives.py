@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import shutil
+import urllib.error
 import urllib.request
 import uuid
 
@@ -167,6 +168,56 @@ def fetch_archives(plan: DataFrame, source_root: str, stage_root: str, max_paral
     return spread.mapInPandas(run, FETCH_SCHEMA)
 
 
+PROBE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("probed_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("content_length", T.LongType()),
+    T.StructField("staged_length", T.LongType()),
+])
+
+
+def _head(url: str):
+    """(status, size) of one archive at its source; (None, None) without a reply."""
+    if url.startswith("file:"):
+        path = local_path(url)
+        return (200, os.path.getsize(path)) if os.path.isfile(path) else (404, None)
+    request = urllib.request.Request(url, method="HEAD")
+    try:
+        with urllib.request.urlopen(request, timeout=60) as reply:
+            size = reply.headers.get("Content-Length")
+            return reply.status, (int(size) if size and size.isdigit() else None)
+    except urllib.error.HTTPError as exc:
+        return exc.code, None
+    except (urllib.error.URLError, OSError):
+        return None, None
+
+
+def probe_archives(pending: DataFrame, source_root: str, stage_root: str, max_parallel: int = 64) -> DataFrame:
+    """Ask the source for the size of every pending archive (an HTTP HEAD, or
+    the file size for file: URLs) and note the size of any staged copy:
+    path, probed_at, http_status, content_length, staged_length, with a
+    probe_id.  Evaluate it once and store it: it is the fetch log."""
+    import datetime as dt
+
+    source_root = source_root.rstrip("/") + "/"
+    stage = local_path(stage_root).rstrip("/")
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for path in pdf["path"]:
+                status, size = _head(source_root + path)
+                staged = os.path.join(stage, path)
+                out.append((path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, size,
+                            os.path.getsize(staged) if os.path.isfile(staged) else None))
+            yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA]).astype(
+                {"http_status": "Int32", "content_length": "Int64", "staged_length": "Int64"})
+
+    probed = pending.select("path").distinct().repartition(max_parallel, "path").mapInPandas(run, PROBE_SCHEMA)
+    return probed.withColumn("probe_id", F.monotonically_increasing_id())
+
+
 def archive_completeness(records: DataFrame) -> DataFrame:
     """archive, complete: false when any record declares more payload bytes
     than it holds (the archive was cut short)."""

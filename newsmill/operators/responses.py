@@ -153,13 +153,19 @@ def record_outcomes(records: DataFrame) -> DataFrame:
     """Every record once, with what became of it: archive, record_no,
     record_id, kind ('page', 'reject' or 'other' for non-responses), url,
     reason (rejects only), html (decoded body, pages only) and cut_short
-    (the record declares more payload bytes than it holds).
+    (the record declares more payload bytes than it holds, or the file
+    reader could not frame the archive past it).
 
     One pass over the payloads yields pages, rejects and the per-record
     flags that archive counts and completeness are computed from.
     """
     flagged = with_http_body(records)
     response = is_response()
+    cut = cut_short()
+    if "error" in records.columns:
+        # Records framed from files carry the reader's verdict: any framing
+        # error means the rest of the archive could not be read.
+        cut = cut | F.col("error").isNotNull()
     reason = F.when(response, F.coalesce(length_error(), F.col("body_error")))
     kind = F.when(~response, F.lit("other")).when(reason.isNull(), F.lit("page")).otherwise(F.lit("reject"))
     return flagged.select(
@@ -168,7 +174,7 @@ def record_outcomes(records: DataFrame) -> DataFrame:
         F.when(response, header_value("WARC-Target-URI")).alias("url"),
         reason.alias("reason"),
         F.when(kind == "page", repair_utf8(F.col("body"))).alias("html"),
-        cut_short().alias("cut_short"),
+        cut.alias("cut_short"),
     )
 
 

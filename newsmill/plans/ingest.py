@@ -37,6 +37,7 @@ from newsmill.session import fresh_dir, spread
 from newsmill.sinks.wrc import export_files, wrc_record
 from newsmill.sources import manifest as Mf
 from newsmill.sources.tables import read_table
+from newsmill.sources.warc import read_warc_files
 
 DEFAULT_LISTING = "2025/03"
 
@@ -129,6 +130,47 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     return IngestRun(pages=pages, outcomes=states, appended=appended, rejects=rejects, stats=stats, root=root)
 
 
+def ingest_month_from_files(spark: SparkSession, listing_uri: str, listing: str, source_root: str,
+                            stage_root: str, root: str, rules: RuleSet = DEFAULT_RULES,
+                            ledger_uri: str | None = None, max_parallel: int = 64) -> IngestRun:
+    """The whole monthly ingest from files, as the original tool runs it.
+
+    Reads the month's listing file (``warc.paths.gz``) and the plain-text
+    ledger, probes every pending archive at ``source_root`` for its size,
+    plans against the staged copies, fetches or reuses the archives into
+    ``stage_root`` (shared storage), frames the staged archives, and then
+    runs ingest_month.  The probe and fetch results are stored under
+    ``root``/fetch_log so they are computed once; an archive whose transfer
+    failed is logged as a later probe without a usable size, so it is
+    neither read nor marked complete.
+    """
+    run_id = fresh_dir(spark, "fetch").rsplit("/", 1)[-1]
+    manifest = Mf.read_listing_file(spark, listing_uri, listing)
+    if ledger_uri is not None:
+        ledger = Mf.read_ledger_file(spark, ledger_uri, listing)
+    else:
+        ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    known = ledger_with_appends(spark, ledger, root)
+    pending = A.pending_archives(manifest, known).filter(F.col("listing") == listing)
+
+    log = f"{root}/fetch_log/{run_id}"
+    A.probe_archives(pending, source_root, stage_root, max_parallel).write.parquet(f"{log}/probes")
+    probes = spark.read.parquet(f"{log}/probes")
+    plan = A.plan_downloads(pending, probes)
+    A.fetch_archives(plan, source_root, stage_root, max_parallel).write.parquet(f"{log}/fetched")
+    fetched = spark.read.parquet(f"{log}/fetched")
+    failed = fetched.filter(F.col("status") == "failed").select(
+        "path", F.current_timestamp().alias("probed_at"), F.lit(None).cast("int").alias("http_status"),
+        F.lit(None).cast("long").alias("content_length"), F.lit(None).cast("long").alias("staged_length"),
+        F.lit(None).cast("long").alias("probe_id"),
+    )
+    fetch_log = probes.unionByName(failed)
+    present = fetched.filter(F.col("status") != "failed").select(F.col("path").alias("archive"))
+    framed = read_warc_files(spark, stage_root, only=present)
+    records = framed.withColumn("record_id", F.xxhash64("archive", "record_no"))
+    return ingest_month(spark, manifest, ledger, fetch_log, records, rules, listing, root)
+
+
 def corpus_partitions(corpus: DataFrame) -> DataFrame:
     """One row per (year, month, archive) partition with its page count."""
     return corpus.groupBy("year", "month", "archive").agg(F.count(F.lit(1)).alias("pages"))

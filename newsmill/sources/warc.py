@@ -19,6 +19,7 @@ import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsmill.session import local_path
@@ -72,16 +73,22 @@ def frame_records(stream, max_record_bytes: int = 1 << 30):
 
 
 def read_warc_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz",
-                    batch_bytes: int = 64 << 20) -> DataFrame:
+                    batch_bytes: int = 64 << 20, only: DataFrame | None = None) -> DataFrame:
     """Framed records of every archive under ``folder`` (recursively).
 
-    ``archive`` is the file's path relative to ``folder``.  Only the file
-    listing passes through Spark's file source (content is not read there);
-    each task opens and streams its archives from shared storage.
+    ``archive`` is the file's path relative to ``folder``.  ``only`` (a
+    DataFrame with an ``archive`` column of such relative paths) limits the
+    read to those archives before any is opened.  Only the file listing
+    passes through Spark's file source (content is not read there); each
+    task opens and streams its archives from shared storage.
     """
     root = local_path(folder).rstrip("/")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder).select("path"))
+    if only is not None:
+        relative = F.regexp_replace("path", f"^.*?{re.escape(root)}/", "")
+        files = files.withColumn("archive", relative).join(only.select("archive").distinct(), "archive",
+                                                           "left_semi").select("path")
     files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
 
     def run(batches):
