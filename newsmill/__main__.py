@@ -3,6 +3,7 @@
     python -m newsmill ingest --tables DIR --listing 2025/03 --out DIR
     python -m newsmill ingest --listing-file URI --source URL --stage DIR --listing 2025/03 --out DIR
     python -m newsmill validate --tables DIR --model package.module:factory --out DIR
+    python -m newsmill validate --wrc-folder DIR --model package.module:factory --out DIR
 
 ``--tables`` is a folder of input tables (Parquet).  The second form reads a
 month's ``warc.paths.gz`` and fetches the archives from ``--source`` (a URL
@@ -37,7 +38,8 @@ def main(argv=None) -> int:
     ing.add_argument("--out", required=True)
     ing.add_argument("--master", default=None)
     val = sub.add_parser("validate", help="label cleaned pages with a model")
-    val.add_argument("--tables", required=True)
+    val.add_argument("--tables", help="folder of input tables")
+    val.add_argument("--wrc-folder", help="folder of WRC files, instead of --tables")
     val.add_argument("--model", required=True, help="module:factory returning predict(prompts) -> answers")
     val.add_argument("--batch-size", type=int, default=4)
     val.add_argument("--out", required=True)
@@ -74,7 +76,14 @@ def main(argv=None) -> int:
         from newsmill.sources.wrc import read_wrc
         from pyspark.sql import functions as F
 
-        good = read_wrc(read_table(spark, args.tables, "wrc_records"))
+        if args.wrc_folder:
+            from newsmill.plans.labels import wrc_pages_from_files
+
+            good = wrc_pages_from_files(spark, args.wrc_folder)
+        elif args.tables:
+            good = read_wrc(read_table(spark, args.tables, "wrc_records"))
+        else:
+            parser.error("give --tables or --wrc-folder")
         labelled = label_pages(good, _factory(args.model), args.batch_size).select(
             "wrc_file", "record_no", "url", "html",
             F.coalesce(F.col("label"), F.lit("failed")).alias("label"), "error",

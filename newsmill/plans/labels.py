@@ -187,6 +187,15 @@ def validate_news(spark: SparkSession, folder: str, make_predict_fn, batch_size:
     return stored.select(*KEY, "url", "label", "size", "html", "error")
 
 
+def wrc_pages_from_files(spark: SparkSession, wrc_folder: str) -> DataFrame:
+    """Good records of the WRC files in a folder, framed by their size
+    lines and checked as read_wrc checks table rows."""
+    from newsmill.sources.wrc import read_wrc_files
+
+    framed = read_wrc_files(spark, wrc_folder).filter(F.col("error").isNull())
+    return spread(_read_wrc(framed))
+
+
 def validate_sample(spark: SparkSession, folder: str, make_predict_fn, n: int = 100,
                     batch_size: int = 4) -> DataFrame:
     """validate_news on the first ``n`` good records of each WRC file."""

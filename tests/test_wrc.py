@@ -87,3 +87,14 @@ def test_a_file_split_over_many_tasks_stays_in_order(spark, scratch_dir):
     with gzip.open(os.path.join(out, "hot.wrc.gz"), "rb") as fh:
         text = fh.read().decode("utf-8")
     assert text == "".join(f"https://h.example/{i}\n1\n{i % 10}\n\n" for i in range(3000))
+
+
+def test_pages_from_wrc_files_equal_read_wrc(spark, scratch_dir):
+    from newsmill.plans.labels import wrc_pages_from_files
+
+    good = read_wrc(records(spark))
+    out = os.path.join(scratch_dir, "files")
+    export_wrc_files(good, out)
+    back = wrc_pages_from_files(spark, out)
+    assert back.count() == good.count()
+    assert sorted(r.html for r in back.collect()) == sorted(r.html for r in good.collect())
