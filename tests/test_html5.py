@@ -173,3 +173,15 @@ def test_cleaning_laws_hold_on_messy_pages():
 def test_tree_construction_cases(page, expected):
     doc = html5.parse("<!DOCTYPE html>" + page)
     assert body_of(html5.to_html(doc)) == expected
+
+
+def test_block_separated_text_keeps_paragraphs_apart(spark):
+    from pyspark.sql import functions as F
+
+    from newsmill.plans.text import block_text
+
+    pages = ["<title>T</title><p>a  b</p><p>c<br>d</p><ul><li>e</li><li> f </li></ul>x<b>y</b>",
+             "<script>s()</script>", "<p>\u3000</p>"]
+    df = spark.createDataFrame([(p,) for p in pages], "html string")
+    got = [r.t for r in df.select(block_text(F.col("html")).alias("t")).collect()]
+    assert got == ["T\na b\nc\nd\ne\nf\nxy", "", ""]
