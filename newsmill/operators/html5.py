@@ -632,7 +632,7 @@ class TreeBuilder:
                 self.mode = "in body"
                 return
 
-    # -- driver
+    # -- main loop
     def run(self):
         for token in self.tok:
             if self.skip_lf:

@@ -133,7 +133,7 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
 def ingest_month_from_files(spark: SparkSession, listing_uri: str, listing: str, source_root: str,
                             stage_root: str, root: str, rules: RuleSet = DEFAULT_RULES,
                             ledger_uri: str | None = None, max_parallel: int = 64) -> IngestRun:
-    """The whole monthly ingest from files, as the original tool runs it.
+    """The whole monthly ingest from files.
 
     Reads the month's listing file (``warc.paths.gz``) and the plain-text
     ledger, probes every pending archive at ``source_root`` for its size,
