@@ -8,9 +8,7 @@ threshold, so nothing is broadcast on faith.
 
 from __future__ import annotations
 
-import os
 import re
-import shutil
 import urllib.error
 import urllib.request
 import uuid
@@ -22,6 +20,7 @@ from pyspark.sql import types as T
 
 from newsmill.operators.responses import cut_short
 from newsmill.session import local_path
+from newsmill.sources import files
 from newsmill.sources.manifest import ledger_entries, output_name, validate_paths
 
 
@@ -115,20 +114,26 @@ FETCH_SCHEMA = T.StructType([
 ])
 
 
+def _open_source(url: str):
+    if url.startswith(("http://", "https://")):
+        return urllib.request.urlopen(url, timeout=600)
+    return files.open_input(url)
+
+
 def _copy(source_url: str, dest: str, expected: int | None) -> int:
+    """Copy one archive to ``dest`` under a temporary name; rename it only
+    when it has the expected size."""
     tmp = f"{dest}.part-{uuid.uuid4().hex}"
-    os.makedirs(os.path.dirname(dest) or ".", exist_ok=True)
     try:
-        with urllib.request.urlopen(source_url, timeout=600) as src, open(tmp, "wb") as out:
-            shutil.copyfileobj(src, out, 1 << 20)
-        size = os.path.getsize(tmp)
+        with _open_source(source_url) as src, files.open_output(tmp) as out:
+            files.copy_stream(src, out)
+        size = files.size(tmp)
         if expected is not None and size != expected:
             raise IOError(f"got {size} bytes, expected {expected}")
-        os.replace(tmp, dest)
+        files.move(tmp, dest)
         return size
     finally:
-        if os.path.exists(tmp):
-            os.remove(tmp)
+        files.delete(tmp)
 
 
 def fetch_archives(plan: DataFrame, source_root: str, stage_root: str, max_parallel: int = 64) -> DataFrame:
@@ -150,11 +155,11 @@ def fetch_archives(plan: DataFrame, source_root: str, stage_root: str, max_paral
             out = []
             for row in pdf.itertuples(index=False):
                 expected = None if pd.isna(row.expected_bytes) else int(row.expected_bytes)
-                dest = os.path.join(stage_root, row.path)
+                dest = files.join(stage_root, row.path)
                 if row.action == "failed":
                     out.append((row.path, "failed", None, "no usable size"))
                     continue
-                if row.action == "reuse" and os.path.exists(dest) and os.path.getsize(dest) == expected:
+                if row.action == "reuse" and files.size(dest) == expected:
                     out.append((row.path, "cached", expected, None))
                     continue
                 try:
@@ -179,9 +184,12 @@ PROBE_SCHEMA = T.StructType([
 
 def _head(url: str):
     """(status, size) of one archive at its source; (None, None) without a reply."""
-    if url.startswith("file:"):
-        path = local_path(url)
-        return (200, os.path.getsize(path)) if os.path.isfile(path) else (404, None)
+    if not url.startswith(("http://", "https://")):
+        try:
+            size = files.size(url)
+        except OSError:
+            return None, None
+        return (200, size) if size is not None else (404, None)
     request = urllib.request.Request(url, method="HEAD")
     try:
         with urllib.request.urlopen(request, timeout=60) as reply:
@@ -201,16 +209,14 @@ def probe_archives(pending: DataFrame, source_root: str, stage_root: str, max_pa
     import datetime as dt
 
     source_root = source_root.rstrip("/") + "/"
-    stage = local_path(stage_root).rstrip("/")
 
     def run(batches):
         for pdf in batches:
             out = []
             for path in pdf["path"]:
                 status, size = _head(source_root + path)
-                staged = os.path.join(stage, path)
                 out.append((path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, size,
-                            os.path.getsize(staged) if os.path.isfile(staged) else None))
+                            files.size(files.join(stage_root, path))))
             yield pd.DataFrame(out, columns=[f.name for f in PROBE_SCHEMA]).astype(
                 {"http_status": "Int32", "content_length": "Int64", "staged_length": "Int64"})
 

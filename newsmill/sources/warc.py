@@ -14,7 +14,6 @@ archive with an error row; the other archives go on.
 from __future__ import annotations
 
 import gzip
-import os
 import re
 
 import pandas as pd
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsmill.session import local_path
+from newsmill.sources import files
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
@@ -83,23 +83,22 @@ def read_warc_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz",
     task opens and streams its archives from shared storage.
     """
     root = local_path(folder).rstrip("/")
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder).select("path"))
     if only is not None:
         relative = F.regexp_replace("path", f"^.*?{re.escape(root)}/", "")
-        files = files.withColumn("archive", relative).join(only.select("archive").distinct(), "archive",
-                                                           "left_semi").select("path")
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+        listing = listing.withColumn("archive", relative).join(only.select("archive").distinct(), "archive",
+                                                               "left_semi").select("path")
+    listing = listing.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
 
     def run(batches):
         cols = [f.name for f in RECORD_SCHEMA]
         for pdf in batches:
             for uri in pdf["path"]:
-                path = local_path(uri)
-                name = os.path.relpath(path, root)
+                name = files.relative_to(folder, uri)
                 rows, held, next_no = [], 0, 0
                 try:
-                    with gzip.open(path, "rb") as stream:
+                    with files.open_input(uri) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
                         for no, lines, payload, error in frame_records(stream):
                             rows.append((name, no, lines, payload, error))
                             next_no = no + 1
@@ -112,4 +111,4 @@ def read_warc_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz",
                 if rows:
                     yield pd.DataFrame(rows, columns=cols)
 
-    return files.mapInPandas(run, RECORD_SCHEMA)
+    return listing.mapInPandas(run, RECORD_SCHEMA)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from newsmill.functions.text import trim_unicode
 from newsmill.session import local_path
+from newsmill.sources import files
 
 SIGNED_INT = r"^[+-]?[0-9]+$"
 
@@ -119,19 +120,18 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
     size_line, html and error ('bad_size', 'size_mismatch', 'truncated'
     or null).  A framing error ends that file; other files go on.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path")
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    listing = spark.read.format("binaryFile").load(folder).select("path")
+    listing = listing.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
 
     def run(batches):
         for pdf in batches:
             for uri in pdf["path"]:
-                path = local_path(uri)
-                name = path.rsplit("/", 1)[-1]
+                name = local_path(uri).rsplit("/", 1)[-1]
                 rows = []
-                with open(path, "rb") as raw:
+                with files.open_random(uri) as raw:
                     magic = raw.read(2)
                     raw.seek(0)
-                    stream = gzip.open(raw) if magic == b"\x1f\x8b" else raw
+                    stream = gzip.GzipFile(fileobj=raw, mode="rb") if magic == b"\x1f\x8b" else raw
                     for rec in _frame(stream, max_record_bytes):
                         rows.append((name,) + rec)
                         if len(rows) >= 1000:
@@ -140,4 +140,4 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
                 if rows:
                     yield pd.DataFrame(rows, columns=[f.name for f in FRAMED_SCHEMA])
 
-    return files.mapInPandas(run, FRAMED_SCHEMA)
+    return listing.mapInPandas(run, FRAMED_SCHEMA)
