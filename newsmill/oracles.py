@@ -21,6 +21,10 @@ ORACLE_SQL = {
     "ingest_report": ingest.INGEST_REPORT_SQL,
     "read_warc": warc.READ_WARC_SQL,
     "responses": warc.RESPONSES_SQL,
+    "http_body": warc.HTTP_BODY_SQL,
+    "split_rejects": warc.SPLIT_REJECTS_SQL,
+    "archive_stats": warc.ARCHIVE_STATS_SQL,
+    "reject_counts": labels.REJECT_COUNTS_SQL,
     "validate_rules": markup.VALIDATE_RULES_SQL,
     "pages_clean_text": markup.PAGES_CLEAN_TEXT_SQL,
     "normalize_text": text.NORMALIZE_TEXT_SQL,

@@ -279,3 +279,17 @@ WRITE_LABELED_SQL = _LABELLED
 
 LABEL_COUNTS_SQL = f"""
 SELECT wrc_file, label, count(*) AS pages FROM ({_LABELLED}) GROUP BY wrc_file, label"""
+
+
+def _reject_counts_sql() -> str:
+    from newsmill.plans.warc import SPLIT_REJECTS_SQL
+
+    return f"""
+SELECT 'warc' AS source, archive AS file, reason, count(*) AS records
+FROM ({SPLIT_REJECTS_SQL}) GROUP BY archive, reason
+UNION ALL
+SELECT 'wrc' AS source, wrc_file AS file, reason, count(*) AS records
+FROM ({WRC_REJECTS_SQL}) GROUP BY wrc_file, reason"""
+
+
+REJECT_COUNTS_SQL = _reject_counts_sql()

@@ -106,9 +106,9 @@ _CL = _sql.header_value("Content-Length")
 READ_WARC_SQL = f"""
 SELECT archive, record_no, header_lines, payload,
   CASE WHEN regexp_matches(cl, '^[0-9]+$') AND length(ltrim(cl, '0')) <= 18
-            AND CAST(cl AS BIGINT) = octet_length(payload) THEN NULL
+            AND TRY_CAST(cl AS BIGINT) = octet_length(payload) THEN NULL
        WHEN regexp_matches(cl, '^[0-9]+$')
-            AND (length(ltrim(cl, '0')) > 18 OR CAST(cl AS BIGINT) > octet_length(payload)) THEN 'short_payload'
+            AND (length(ltrim(cl, '0')) > 18 OR TRY_CAST(cl AS BIGINT) > octet_length(payload)) THEN 'short_payload'
        ELSE 'bad_length' END AS error
 FROM (SELECT *, {_CL} AS cl FROM warc_records)"""
 
@@ -116,3 +116,50 @@ RESPONSES_SQL = f"""
 SELECT record_id, archive, record_no, coalesce({_sql.header_value("WARC-Target-URI")}, '') AS url, payload
 FROM warc_records
 WHERE {_sql.header_value("WARC-Type")} = 'response'"""
+
+# Byte offsets of the first CRLFCRLF and LFLF: the payload's hex form is
+# searched at even positions only, so each match starts on a byte.
+_RESPONSE_SIDE = f"""
+  SELECT *,
+    CASE WHEN crlf IS NOT NULL AND (lf IS NULL OR crlf < lf) THEN crlf + 4
+         WHEN lf IS NOT NULL THEN lf + 2 END AS body_start
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_matches(hx, '^(?:..)*?0D0A0D0A')
+           THEN length(regexp_extract(hx, '^((?:..)*?)0D0A0D0A', 1)) // 2 END AS crlf,
+      CASE WHEN regexp_matches(hx, '^(?:..)*?0A0A')
+           THEN length(regexp_extract(hx, '^((?:..)*?)0A0A', 1)) // 2 END AS lf
+    FROM (SELECT *, hex(payload) AS hx, {_CL} AS cl,
+                 coalesce({_sql.header_value("WARC-Target-URI")}, '') AS url,
+                 {_sql.header_value("WARC-Type")} = 'response' AS is_response
+          FROM warc_records))"""
+
+_CLASSIFIED = f"""
+  SELECT *,
+    CASE WHEN NOT is_response THEN NULL
+         WHEN regexp_matches(cl, '^[0-9]+$') AND length(ltrim(cl, '0')) <= 18
+              AND TRY_CAST(cl AS BIGINT) = octet_length(payload) THEN
+           CASE WHEN body_start IS NULL THEN 'no_header_end' END
+         WHEN regexp_matches(cl, '^[0-9]+$')
+              AND (length(ltrim(cl, '0')) > 18 OR TRY_CAST(cl AS BIGINT) > octet_length(payload)) THEN 'short_payload'
+         ELSE 'bad_length' END AS reason,
+    coalesce(regexp_matches(cl, '^[0-9]+$')
+             AND (length(ltrim(cl, '0')) > 18 OR TRY_CAST(cl AS BIGINT) > octet_length(payload)), false) AS cut
+  FROM ({_RESPONSE_SIDE})"""
+
+HTTP_BODY_SQL = f"""
+SELECT record_id,
+       CASE WHEN body_start IS NOT NULL THEN unhex(substr(hx, 2 * body_start + 1)) END AS body,
+       CASE WHEN body_start IS NULL THEN 'no_header_end' END AS error
+FROM ({_RESPONSE_SIDE}) WHERE is_response"""
+
+SPLIT_REJECTS_SQL = f"""
+SELECT record_id, archive, record_no, url, reason FROM ({_CLASSIFIED}) WHERE reason IS NOT NULL"""
+
+ARCHIVE_STATS_SQL = f"""
+SELECT archive, count(*) AS records,
+       count(*) FILTER (WHERE is_response) AS responses,
+       count(*) FILTER (WHERE is_response AND reason IS NULL) AS pages,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       NOT bool_or(cut) AS complete
+FROM ({_CLASSIFIED}) GROUP BY archive"""

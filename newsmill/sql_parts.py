@@ -48,7 +48,7 @@ def cut_short_cte() -> str:
     return f"""cut AS (
   SELECT DISTINCT archive FROM (SELECT archive, {cl} AS cl, octet_length(payload) AS n FROM warc_records)
   WHERE regexp_matches(cl, '^[0-9]+$')
-    AND (length(ltrim(cl, '0')) > 18 OR CAST(cl AS BIGINT) > n))"""
+    AND (length(ltrim(cl, '0')) > 18 OR TRY_CAST(cl AS BIGINT) > n))"""
 
 
 def states_cte() -> str:
