@@ -28,6 +28,8 @@ ORACLE_SQL = {
     "validate_rules": markup.VALIDATE_RULES_SQL,
     "pages_clean_text": markup.PAGES_CLEAN_TEXT_SQL,
     "normalize_text": text.NORMALIZE_TEXT_SQL,
+    "truncate_text": text.TRUNCATE_TEXT_SQL,
+    "document_prompts": text.DOCUMENT_PROMPTS_SQL,
     "read_wrc": labels.READ_WRC_SQL,
     "wrc_rejects": labels.WRC_REJECTS_SQL,
     "head_records": labels.HEAD_RECORDS_SQL,
