@@ -22,6 +22,9 @@ ORACLE_SQL = {
     "read_warc": warc.READ_WARC_SQL,
     "responses": warc.RESPONSES_SQL,
     "http_body": warc.HTTP_BODY_SQL,
+    "warc_headers": warc.WARC_HEADERS_SQL,
+    "late_records": warc.LATE_RECORDS_SQL,
+    "write_corpus": ingest.WRITE_CORPUS_SQL,
     "split_rejects": warc.SPLIT_REJECTS_SQL,
     "archive_stats": warc.ARCHIVE_STATS_SQL,
     "reject_counts": labels.REJECT_COUNTS_SQL,

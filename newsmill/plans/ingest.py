@@ -409,3 +409,18 @@ SELECT m.listing, coalesce(lines, 0) AS lines, coalesce(invalid, 0) AS invalid,
        coalesce(incomplete, 0) AS incomplete, coalesce(fetch_failed, 0) AS fetch_failed
 FROM (SELECT DISTINCT listing FROM manifest_lines) m
 LEFT JOIN lines USING (listing) LEFT JOIN per_state USING (listing)"""
+
+
+def _write_corpus_sql() -> str:
+    from newsmill.plans.warc import _CLASSIFIED
+
+    return f"""
+WITH {_sql.states_cte()}
+SELECT 2025 AS year, 3 AS month, c.archive, count(*) AS pages
+FROM (SELECT archive, reason, is_response FROM ({_CLASSIFIED})) c
+JOIN states s ON s.archive = c.archive AND s.listing = '{DEFAULT_LISTING}' AND s.state IN ('ingested', 'incomplete')
+WHERE c.is_response AND c.reason IS NULL
+GROUP BY c.archive"""
+
+
+WRITE_CORPUS_SQL = _write_corpus_sql()

@@ -163,3 +163,21 @@ SELECT archive, count(*) AS records,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
        NOT bool_or(cut) AS complete
 FROM ({_CLASSIFIED}) GROUP BY archive"""
+
+WARC_HEADERS_SQL = f"""
+SELECT record_id, map_from_entries(list_transform(
+         list_filter(entries, lambda e, i: list_position(list_transform(entries, lambda x: x.k), e.k) = i),
+         lambda e: {{'key': e.k, 'value': list_filter(entries, lambda x: x.k = e.k)[-1].v}})) AS headers
+FROM (SELECT record_id, list_transform(list_filter(header_lines, lambda l: strpos(l, ':') > 0),
+        lambda l: {{'k': trim(split_part(l, ':', 1), {_sql.UNICODE_SPACE}),
+                    'v': trim(substr(l, strpos(l, ':') + 1), {_sql.UNICODE_SPACE})}}) AS entries
+      FROM warc_records)"""
+
+LATE_RECORDS_SQL = f"""
+SELECT archive, count(*) AS responses, count(*) FILTER (WHERE lag > 0) AS late,
+       max(lag) FILTER (WHERE lag > 0) AS max_lag_hours
+FROM (SELECT archive,
+        (epoch(try_strptime(regexp_extract(archive, '{ARCHIVE_TIME}', 1), '%Y%m%d%H%M%S'))
+         - epoch(try_strptime({_sql.header_value("WARC-Date")}, '%Y-%m-%dT%H:%M:%SZ'))) / 3600.0 AS lag
+      FROM warc_records WHERE {_sql.header_value("WARC-Type")} = 'response')
+GROUP BY archive"""
