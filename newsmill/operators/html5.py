@@ -259,14 +259,16 @@ class Tokenizer:
             if m is not None:
                 attrs = []
                 seen = set()
-                for aname, dq, sq, uq in _SIMPLE_ATTR.findall(m.group(2)):
-                    aname = _lower(aname)
+                for aname, dq, sq, uq in _SIMPLE_ATTR.findall(m.group(2)) if m.group(2) else ():
+                    if not aname.islower():
+                        aname = _lower(aname)
                     if aname in seen:
                         continue
                     seen.add(aname)
                     value = dq or sq or uq
                     attrs.append((aname, _unescape_attr(value) if "&" in value else value))
-                return ("start", _lower(m.group(1)), attrs, m.group(3) == "/"), m.end()
+                name = m.group(1)
+                return ("start", name if name.islower() else _lower(name), attrs, m.group(3) == "/"), m.end()
         n = len(s)
         m = _TAG_NAME.match(s, pos)
         name = _lower(m.group()).replace("\x00", "�")
