@@ -41,15 +41,6 @@ from newsmill.sources.warc import read_warc_files
 
 DEFAULT_LISTING = "2025/03"
 
-CORPUS_SCHEMA = T.StructType([
-    T.StructField("record_no", T.LongType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("html", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("archive", T.StringType()),
-])
 LEDGER_SCHEMA = T.StructType([
     T.StructField("listing", T.StringType()),
     T.StructField("line", T.StringType()),

@@ -1,8 +1,5 @@
 """Records to pages on hand-built archive records, odd ones included."""
 
-from pyspark.sql import functions as F
-
-from conftest import rows
 from newsmill.operators import responses as R
 
 SCHEMA = "record_id bigint, archive string, record_no bigint, header_lines array<string>, payload binary"
