@@ -71,3 +71,30 @@ def test_serialised_trees_parse_back_to_themselves(spark):
     for row in pages:
         once = html5.to_html(html5.parse(row.html))
         assert html5.to_html(html5.parse(once)) == once
+
+
+def test_decorated_pages(spark):
+    from dataclasses import replace
+
+    from newsmill.operators.markup import clean_html
+    from newsmill.operators.rules import DEFAULT_RULES
+
+    # Decorations added to the shared pages for the test: attributes of every
+    # removable kind and three class-matched blocks at the start of the article.
+    decorated = ('<article id="m" data-id="1" onclick="x()" itemprop="a" area-x="1" aria-label="k" '
+                 'style="c"><div class="Share-Bar">s</div><div class="promo">p</div>'
+                 '<div class="box-sponsor">q</div>')
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet").withColumn(
+        "html", F.regexp_replace("html", "<article>", decorated))
+    rules = replace(DEFAULT_RULES, classes=DEFAULT_RULES.classes + ("promo",),
+                    class_keywords=DEFAULT_RULES.class_keywords + ("sponsor$",))
+    cleaned = pages.select(clean_html(F.col("html"), rules).alias("html")).collect()
+    assert cleaned
+    for row in cleaned:
+        p = Tags()
+        p.feed(row.html)
+        article = [attrs for tag, attrs in p.tags if tag == "article"]
+        assert article == [[("id", "m"), ("aria-label", "k")]]
+        text = page_text(row.html)
+        assert ">s<" not in row.html and "promo" not in row.html and "sponsor" not in row.html
+        assert not text.startswith("sp")
