@@ -40,5 +40,5 @@ def wrc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     export_wrc_files(good, f"{out}/files")
     back = read_wrc_files(spark, f"{out}/files")
     return back.select(
-        "wrc_file", "record_no", "url", F.trim(F.col("size_line")).cast("long").alias("size"), "html", "error"
+        "wrc_file", "record_no", "url", F.trim(F.col("size_line")).try_cast("long").alias("size"), "html"
     )
