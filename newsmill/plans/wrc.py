@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.session import fresh_dir
-from newsmill.sinks.wrc import export_files, wrc_record
+from newsmill.sinks.wrc import export_files, record_positions, wrc_record
 from newsmill.sources.tables import read_table
 from newsmill.sources.wrc import read_wrc, read_wrc_files
 
@@ -34,11 +34,18 @@ def write_wrc(spark: SparkSession, folder: str) -> DataFrame:
 
 def wrc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the good WRC records as gzip WRC files, then read the files back
-    framing each record by its size line."""
+    framing each record by its size line.
+
+    Each record read back is keyed by its file and its position there; the
+    export report maps that position to the record's record_no, so the
+    result lines up with the good records row for row.
+    """
     good = read_wrc(read_table(spark, folder, "wrc_records"))
     out = fresh_dir(spark, "wrc-round-trip")
-    export_wrc_files(good, f"{out}/files")
-    back = read_wrc_files(spark, f"{out}/files")
-    return back.select(
+    report = export_files(good.withColumn("__record", wrc_record(F.col("url"), F.col("html"))),
+                          "wrc_file", F.col("wrc_file"), F.col("__record"), f"{out}/files")
+    positions = record_positions(report).withColumnRenamed("file", "wrc_file")
+    back = read_wrc_files(spark, f"{out}/files").withColumnRenamed("record_no", "position")
+    return back.join(positions, ["wrc_file", "position"], "left").select(
         "wrc_file", "record_no", "url", F.trim(F.col("size_line")).try_cast("long").alias("size"), "html"
     )

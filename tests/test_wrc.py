@@ -98,3 +98,18 @@ def test_pages_from_wrc_files_equal_read_wrc(spark, scratch_dir):
     back = wrc_pages_from_files(spark, out)
     assert back.count() == good.count()
     assert sorted(r.html for r in back.collect()) == sorted(r.html for r in good.collect())
+
+
+def test_positions_map_back_to_record_numbers(spark, scratch_dir):
+    from newsmill.sinks.wrc import export_files, record_positions, wrc_record
+    from pyspark.sql import functions as F
+
+    # Record numbers with gaps, one file spread over several tasks.
+    rows = [("g.wrc.gz", n, "u", 1, "x") for n in range(0, 3000, 3)] + [("s.wrc.gz", n, "u", 1, "y") for n in (5, 9)]
+    df = spark.createDataFrame(rows, "wrc_file string, record_no bigint, url string, size bigint, html string")
+    report = export_files(df.repartition(5), "wrc_file", F.col("wrc_file"),
+                          wrc_record(F.col("url"), F.col("html")), os.path.join(scratch_dir, "p"))
+    got = {(r.file, r.position): r.record_no for r in record_positions(report).collect()}
+    want = {("g.wrc.gz", i): n for i, n in enumerate(range(0, 3000, 3))}
+    want.update({("s.wrc.gz", 0): 5, ("s.wrc.gz", 1): 9})
+    assert got == want
