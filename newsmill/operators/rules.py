@@ -93,17 +93,17 @@ def load_rule_set(rules: DataFrame, rule_set: str) -> RuleSet:
     A rule set is configuration, not data: it is bounded (checked against
     MAX_RULES) and shipped to every task inside the cleaning function.
     """
-    checked = validate_rules(rules.filter(F.col("rule_set") == rule_set)).filter("accepted")
+    reason = rule_reason(F.col("rule_kind"), F.col("pattern"))
     rows = (
-        checked.join(rules.select("rule_id", "position"), "rule_id")
-        .orderBy("rule_kind", "position", "rule_id")
-        .select("rule_kind", "pattern")
+        rules.filter(F.col("rule_set") == rule_set)
+        .filter(reason.isNull())
+        .select("rule_kind", "position", "rule_id", "pattern")
         .limit(MAX_RULES + 1)
         .collect()
     )
     if len(rows) > MAX_RULES:
         raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
     grouped = {k: [] for k in RULE_KINDS}
-    for kind, pattern in rows:
+    for kind, _, _, pattern in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
         grouped[kind].append(pattern)
     return RuleSet(**{k: tuple(v) for k, v in grouped.items()})
