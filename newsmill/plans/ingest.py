@@ -22,6 +22,7 @@ append changes the very input they are computed from.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,11 @@ class IngestRun:
     root: str
 
 
+def _run_id() -> str:
+    """A unique name for one run's plan, outcome and fetch-log folders."""
+    return f"run-{uuid.uuid4().hex[:12]}"
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -86,7 +92,7 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     Rerunning with the same root continues where the last run stopped and
     never duplicates rows.
     """
-    run_id = fresh_dir(spark, "run").rsplit("/", 1)[-1]
+    run_id = _run_id()
     ledger = ledger_with_appends(spark, ledger_lines, root).filter(F.col("listing") == listing)
     plan_path = f"{root}/plans/{run_id}"
     A.plan_archives(manifest_lines.filter(F.col("listing") == listing), ledger, probes).write.parquet(plan_path)
@@ -135,7 +141,7 @@ def ingest_month_from_files(spark: SparkSession, listing_uri: str, listing: str,
     failed is logged as a later probe without a usable size, so it is
     neither read nor marked complete.
     """
-    run_id = fresh_dir(spark, "fetch").rsplit("/", 1)[-1]
+    run_id = _run_id()
     manifest = Mf.read_listing_file(spark, listing_uri, listing)
     if ledger_uri is not None:
         ledger = Mf.read_ledger_file(spark, ledger_uri, listing)
