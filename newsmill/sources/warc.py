@@ -85,6 +85,7 @@ def read_warc_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz",
     root = local_path(folder).rstrip("/")
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder).select("path"))
+    listing = listing.filter(~F.col("path").rlike(r"\.(tmp|part)-[0-9a-f]+$"))
     if only is not None:
         relative = F.regexp_replace("path", f"^.*?{re.escape(root)}/", "")
         listing = listing.withColumn("archive", relative).join(only.select("archive").distinct(), "archive",

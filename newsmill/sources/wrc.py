@@ -121,6 +121,9 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
     or null).  A framing error ends that file; other files go on.
     """
     listing = spark.read.format("binaryFile").load(folder).select("path")
+    # Files still being written (or left by a task that died) carry a
+    # temporary suffix and are not records yet.
+    listing = listing.filter(~F.col("path").rlike(r"\.(tmp|part)-[0-9a-f]+$"))
     listing = listing.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
 
     def run(batches):

@@ -113,3 +113,15 @@ def test_positions_map_back_to_record_numbers(spark, scratch_dir):
     want = {("g.wrc.gz", i): n for i, n in enumerate(range(0, 3000, 3))}
     want.update({("s.wrc.gz", 0): 5, ("s.wrc.gz", 1): 9})
     assert got == want
+
+
+def test_unfinished_files_are_not_read(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "a.wrc.gz"), "wb") as fh:
+        fh.write(b"u\n1\nx\n\n")
+    # A partial file a writer left behind for the test.
+    with open(os.path.join(folder, "b.wrc.gz.tmp-0123abcd"), "wb") as fh:
+        fh.write(b"\x1f\x8b garbage")
+    got = [(r.wrc_file, r.html, r.error) for r in read_wrc_files(spark, folder).collect()]
+    assert got == [("a.wrc.gz", "x", None)]
