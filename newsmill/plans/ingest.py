@@ -324,8 +324,9 @@ def label_month(spark: SparkSession, folder: str, make_predict_fn, batch_size: i
         "archive", "record_no", "url", "label", F.octet_length("html").cast("long").alias("size"), "error"
     )
     out = f"{run.root}/labelled"
-    (labelled.withColumn("label_part", F.coalesce(F.col("label"), F.lit("failed")))
-     .write.partitionBy("label_part").parquet(out))
+    # Rows of failed batches have no label; Spark keeps them in its default
+    # partition and reads them back with a null label.
+    labelled.write.partitionBy("label").parquet(out)
     return spark.read.parquet(out).select("archive", "record_no", "url", "label", "size", "error")
 
 

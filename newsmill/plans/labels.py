@@ -179,10 +179,12 @@ def validate_news(spark: SparkSession, folder: str, make_predict_fn, batch_size:
         *KEY, "url", "label", F.octet_length("html").cast("long").alias("size"), "html", "error"
     )
     out = fresh_dir(spark, "validated")
-    (labelled.withColumn("label_part", F.coalesce(F.col("label"), F.lit("failed")))
-     .write.partitionBy("label_part").parquet(f"{out}/table"))
+    # Rows of failed batches have no label; Spark keeps them in its default
+    # partition and reads them back with a null label.
+    labelled.write.partitionBy("label").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
-    stored.select(wrc_record(F.col("url"), F.col("html"), F.col("label_part"))).write.option(
+    label = F.coalesce(F.col("label"), F.lit("failed"))
+    stored.select(wrc_record(F.col("url"), F.col("html"), label)).write.option(
         "lineSep", "\n\n").text(f"{out}/text")
     return stored.select(*KEY, "url", "label", "size", "html", "error")
 

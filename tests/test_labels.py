@@ -105,3 +105,22 @@ def test_batches_stay_full_across_arrow_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert [r.batch for r in got] == [i // 3 for i in range(14)]
     assert all(r.answer == r.prompt + "article" for r in got)
+
+
+def test_validate_keeps_failed_batches_with_null_labels(spark):
+    from conftest import data_dir
+    from newsmill.plans.labels import validate_news
+
+    def flaky():
+        # Test double: every batch holding a prompt with 'e' twice fails.
+        def predict(prompts):
+            if any(p.count("e") % 7 == 3 for p in prompts):
+                raise RuntimeError("model down")
+            return [p + "article" for p in prompts]
+        return predict
+
+    got = validate_news(spark, data_dir("sf0.01"), flaky).collect()
+    failed = [r for r in got if r.error is not None]
+    assert failed and all(r.label is None for r in failed)
+    assert all(r.label == "article" for r in got if r.error is None)
+    assert len({(r.wrc_file, r.record_no) for r in got}) == len(got)
