@@ -112,7 +112,7 @@ def test_validate_keeps_failed_batches_with_null_labels(spark):
     from newsmill.plans.labels import validate_news
 
     def flaky():
-        # Test double: every batch holding a prompt with 'e' twice fails.
+        # Test double: a batch fails when one of its prompts has 3 mod 7 letters 'e'.
         def predict(prompts):
             if any(p.count("e") % 7 == 3 for p in prompts):
                 raise RuntimeError("model down")
