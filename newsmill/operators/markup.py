@@ -131,6 +131,38 @@ def _tree_udf(rules: RuleSet):
     return prune_and_serialise.asNondeterministic()
 
 
+CLEANED_TYPE = T.StructType([T.StructField("html", T.StringType()), T.StructField("text", T.StringType())])
+
+
+def _clean_and_text_udf(rules: RuleSet):
+    @F.pandas_udf(CLEANED_TYPE)
+    def clean_both(pages: pd.Series) -> pd.DataFrame:
+        matcher = _Matcher(rules)
+        html, text = [], []
+        for h in pages:
+            if h is None:
+                html.append(None)
+                text.append(None)
+                continue
+            doc = html5.parse(h)
+            if prune(doc, matcher):
+                text.append(html5.visible_text(doc))
+                html.append(html5.to_html(doc))
+            else:
+                html.append("")
+                text.append("")
+        return pd.DataFrame({"html": html, "text": text})
+
+    return clean_both.asNondeterministic()
+
+
+def clean_html_and_text(html: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
+    """struct<html, text> from one parse: the cleaned markup (as clean_html)
+    and its visible text, not yet normalised (as raw_cleaned_text)."""
+    both = _clean_and_text_udf(rules)(strip_comments(html))
+    return F.struct(collapse_markup_whitespace(both["html"]).alias("html"), both["text"].alias("text"))
+
+
 def _text_udf(rules: RuleSet | None, block_separator: str | None):
     @F.pandas_udf(T.StringType())
     def extract(pages: pd.Series) -> pd.Series:

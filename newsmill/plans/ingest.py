@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from newsmill import sql_parts as _sql
 from newsmill.operators import archives as A
-from newsmill.operators.markup import clean_html
+from newsmill.operators.markup import clean_html, clean_html_and_text
 from newsmill.operators.responses import record_outcomes, stats_from_outcomes
 from newsmill.operators.rules import DEFAULT_RULES, RuleSet, load_rule_set
 from newsmill.session import fresh_dir, spread
@@ -53,6 +53,7 @@ class IngestRun:
     """What one ingest run produced, each as a DataFrame over its stored output."""
 
     pages: DataFrame       # year, month, archive, record_no, url, size, html
+    texts: DataFrame       # archive, record_no, url, size, html, text (visible text, not normalised)
     outcomes: DataFrame    # listing, archive, output_name, state
     appended: DataFrame    # listing, output_name appended to the ledger
     rejects: DataFrame     # archive, record_no, record_id, url, reason
@@ -102,9 +103,13 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     recs = records.join(to_read, "archive", "left_semi")
     outcomes = record_outcomes(spread(recs))
     year, month = Mf.listing_year(F.lit(listing)), Mf.listing_month(F.lit(listing))
-    stored = outcomes.withColumn("html", clean_html(F.col("html"), rules)).select(
+    # One parse per page gives both the cleaned markup and its visible text,
+    # stored side by side so labelling later needs no second parse.
+    cleaned = outcomes.withColumn("__clean", clean_html_and_text(F.col("html"), rules))
+    stored = cleaned.select(
         "record_no", "record_id", "url", "reason", "cut_short",
-        F.octet_length("html").cast("long").alias("size"), "html",
+        F.octet_length("__clean.html").cast("long").alias("size"), F.col("__clean.html").alias("html"),
+        F.col("__clean.text").alias("text"),
         "kind", year.alias("year"), month.alias("month"), "archive",
     )
     (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -123,8 +128,10 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     pages = written.filter(F.col("kind") == "page").select(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         "archive", "record_no", "url", "size", "html")
+    texts = written.filter(F.col("kind") == "page").select("archive", "record_no", "url", "size", "html", "text")
     rejects = written.filter(F.col("kind") == "reject").select("archive", "record_no", "record_id", "url", "reason")
-    return IngestRun(pages=pages, outcomes=states, appended=appended, rejects=rejects, stats=stats, root=root)
+    return IngestRun(pages=pages, texts=texts, outcomes=states, appended=appended, rejects=rejects,
+                     stats=stats, root=root)
 
 
 def ingest_month_from_files(spark: SparkSession, listing_uri: str, listing: str, source_root: str,
@@ -320,7 +327,7 @@ def label_month(spark: SparkSession, folder: str, make_predict_fn, batch_size: i
     from newsmill.plans.labels import label_pages
 
     run = _run(spark, folder, listing)
-    labelled = label_pages(run.pages, make_predict_fn, batch_size).select(
+    labelled = label_pages(run.texts, make_predict_fn, batch_size).select(
         "archive", "record_no", "url", "label", F.octet_length("html").cast("long").alias("size"), "error"
     )
     out = f"{run.root}/labelled"

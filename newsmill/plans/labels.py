@@ -15,6 +15,7 @@ from newsmill import sql_parts as _sql
 from newsmill.functions.prompts import parse_label
 from newsmill.operators.classify import classify
 from newsmill.operators.responses import split_rejects
+from newsmill.plans.markup import non_blank_text
 from newsmill.plans.text import non_empty_text, with_prompts
 from newsmill.session import fresh_dir, spread
 from newsmill.sinks.wrc import wrc_record
@@ -162,10 +163,13 @@ def classify_pages(spark: SparkSession, folder: str, make_predict_fn, batch_size
 def label_pages(pages: DataFrame, make_predict_fn, batch_size: int = 4) -> DataFrame:
     """Text, prompt, model answer and label for pages with an html column.
 
-    Rows with empty visible text are dropped before the model is called;
-    rows of failed batches keep a null label and their error.
+    When the pages already carry their visible ``text`` (as an ingest run
+    stores it) the html is not parsed again.  Rows with empty visible text
+    are dropped before the model is called; rows of failed batches keep a
+    null label and their error.
     """
-    asked = classify(with_prompts(non_empty_text(pages)), make_predict_fn, batch_size)
+    texts = non_blank_text(pages) if "text" in pages.columns else non_empty_text(pages)
+    asked = classify(with_prompts(texts), make_predict_fn, batch_size)
     return asked.withColumn("label", parse_label(F.col("answer")))
 
 

@@ -68,3 +68,13 @@ def test_rewriting_one_archive_keeps_the_others(spark, scratch_dir):
      .partitionBy("year", "month", "archive").parquet(root))
     got = sorted((r.archive, r.record_no) for r in spark.read.parquet(root).collect())
     assert got == [("a", 1), ("b", 9)]
+
+
+def test_stored_text_equals_text_of_cleaned_html(spark, scratch_dir):
+    from newsmill.plans.markup import non_blank_text
+    from newsmill.plans.text import non_empty_text
+
+    result = run(spark, data_dir("odd"), os.path.join(scratch_dir, "corpus"))
+    stored = {(r.archive, r.record_no): r.text for r in non_blank_text(result.texts).collect()}
+    parsed = {(r.archive, r.record_no): r.text for r in non_empty_text(result.pages).collect()}
+    assert stored == parsed and stored
