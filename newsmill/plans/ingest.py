@@ -100,8 +100,8 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     plan = spark.read.parquet(plan_path)
     to_read = plan.filter(F.col("step") == "read").select("archive").distinct()
 
-    recs = records.join(to_read, "archive", "left_semi")
-    outcomes = record_outcomes(spread(recs))
+    recs = spread(records).join(to_read, "archive", "left_semi")
+    outcomes = record_outcomes(recs)
     year, month = Mf.listing_year(F.lit(listing)), Mf.listing_month(F.lit(listing))
     # One parse per page gives both the cleaned markup and its visible text,
     # stored side by side so labelling later needs no second parse.

@@ -129,6 +129,10 @@ def spread(df: DataFrame) -> DataFrame:
     Python work on a few cores.  Only then are the rows redistributed; a
     large input already has enough partitions and is left as it is, with
     no extra shuffle.
+
+    Apply it to a scan (or a file reader) before any join or aggregation:
+    counting the partitions of a plan that holds an exchange would run
+    that exchange under adaptive execution.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
