@@ -199,7 +199,7 @@ def wrc_pages_from_files(spark: SparkSession, wrc_folder: str) -> DataFrame:
     from newsmill.sources.wrc import read_wrc_files
 
     framed = read_wrc_files(spark, wrc_folder).filter(F.col("error").isNull())
-    return spread(_read_wrc(framed))
+    return _read_wrc(framed)
 
 
 def validate_sample(spark: SparkSession, folder: str, make_predict_fn, n: int = 100,
