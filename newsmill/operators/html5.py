@@ -322,11 +322,68 @@ class Tokenizer:
 # ------------------------------------------------------------- tree builder
 
 
+class OpenStack(list):
+    """The stack of open elements, counting its HTML elements by name.
+
+    Scope checks ask whether an element of some name is open; with the
+    counts, the common answer "none is" costs nothing instead of a walk
+    down a stack that malformed pages can make thousands deep.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.counts = {}
+
+    def _add(self, el, n):
+        if el.ns == HTML_NS:
+            self.counts[el.name] = self.counts.get(el.name, 0) + n
+
+    def has(self, name) -> bool:
+        return self.counts.get(name, 0) > 0
+
+    def append(self, el):
+        self._add(el, 1)
+        super().append(el)
+
+    def insert(self, i, el):
+        self._add(el, 1)
+        super().insert(i, el)
+
+    def pop(self, i=-1):
+        el = super().pop(i)
+        self._add(el, -1)
+        return el
+
+    def remove(self, el):
+        for i in range(len(self) - 1, -1, -1):
+            if self[i] is el:
+                self.pop(i)
+                return
+        raise ValueError("element is not open")
+
+    def __delitem__(self, key):
+        gone = self[key] if isinstance(key, slice) else [self[key]]
+        super().__delitem__(key)
+        for el in gone:
+            self._add(el, -1)
+
+    def __setitem__(self, i, el):
+        self._add(self[i], -1)
+        super().__setitem__(i, el)
+        self._add(el, 1)
+
+    def contains(self, el) -> bool:
+        for i in range(len(self) - 1, -1, -1):
+            if self[i] is el:
+                return True
+        return False
+
+
 class TreeBuilder:
     def __init__(self, source):
         self.tok = Tokenizer(source)
         self.doc = Document()
-        self.open = []
+        self.open = OpenStack()
         self.afe = []  # active formatting elements; None is a marker
         self.head = None
         self.form = None
@@ -397,6 +454,8 @@ class TreeBuilder:
     def _in_scope(self, names, extra=frozenset(), table=False, select=False):
         if isinstance(names, str):
             names = (names,)
+        if not any(self.open.has(n) for n in names):
+            return False
         for el in reversed(self.open):
             if el.ns == HTML_NS and el.name in names:
                 return True
@@ -459,12 +518,12 @@ class TreeBuilder:
         if not self.afe:
             return
         last = self.afe[-1]
-        if last is None or any(last is o for o in self.open):
+        if last is None or self.open.contains(last):
             return
         i = len(self.afe) - 1
         while i > 0:
             e = self.afe[i - 1]
-            if e is None or any(e is o for o in self.open):
+            if e is None or self.open.contains(e):
                 break
             i -= 1
         for j in range(i, len(self.afe)):
@@ -945,7 +1004,7 @@ class TreeBuilder:
             return False
         if name in ("li", "dd", "dt"):
             group = ("li",) if name == "li" else ("dd", "dt")
-            for node in reversed(self.open):
+            for node in (reversed(self.open) if any(self.open.has(g) for g in group) else ()):
                 if node.ns == HTML_NS and node.name in group:
                     self.gen_implied(node.name)
                     self.pop_until(node.name)
@@ -976,7 +1035,7 @@ class TreeBuilder:
                     self.adoption("a")
                     if e in self.afe:
                         self.afe.remove(e)
-                    if any(o is e for o in self.open):
+                    if self.open.contains(e):
                         self.open.remove(e)
                     break
             self.reconstruct()

@@ -185,3 +185,19 @@ def test_block_separated_text_keeps_paragraphs_apart(spark):
     df = spark.createDataFrame([(p,) for p in pages], "html string")
     got = [r.t for r in df.select(block_text(F.col("html")).alias("t")).collect()]
     assert got == ["T\na b\nc\nd\ne\nf\nxy", "", ""]
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 20000 + "x",
+    "<b>" * 20000 + "x<p>y",
+    "<ul>" + "<li>x" * 20000,
+    "<div>" * 5000 + "<li>a" * 5000,
+])
+def test_deeply_malformed_pages_stay_linear(page):
+    # Made-up pathological markup for the test: thousands of unclosed elements.
+    import time
+
+    start = time.time()
+    clean_page(page)
+    page_text(page)
+    assert time.time() - start < 10
