@@ -342,16 +342,19 @@ class OpenStack(list):
         return self.counts.get(name, 0) > 0
 
     def append(self, el):
-        self._add(el, 1)
-        super().append(el)
+        if el.ns == HTML_NS:
+            counts = self.counts
+            counts[el.name] = counts.get(el.name, 0) + 1
+        list.append(self, el)
 
     def insert(self, i, el):
         self._add(el, 1)
         super().insert(i, el)
 
     def pop(self, i=-1):
-        el = super().pop(i)
-        self._add(el, -1)
+        el = list.pop(self, i)
+        if el.ns == HTML_NS:
+            self.counts[el.name] -= 1
         return el
 
     def remove(self, el):
@@ -452,10 +455,17 @@ class TreeBuilder:
         return el
 
     def _in_scope(self, names, extra=frozenset(), table=False, select=False):
+        counts = self.open.counts
         if isinstance(names, str):
+            if not counts.get(names):
+                return False
             names = (names,)
-        if not any(self.open.has(n) for n in names):
-            return False
+        else:
+            for n in names:
+                if counts.get(n):
+                    break
+            else:
+                return False
         for el in reversed(self.open):
             if el.ns == HTML_NS and el.name in names:
                 return True
