@@ -65,26 +65,20 @@ class Element:
         self.parent = None
         self.ns = ns
 
+    # Adjacent text pieces are kept as separate list items rather than
+    # merged: serialising and reading text concatenate them anyway, and
+    # merging by string concatenation would be quadratic on pages with
+    # many small text runs.
     def append(self, node):
-        if isinstance(node, str):
-            if self.children and isinstance(self.children[-1], str):
-                self.children[-1] += node
-            else:
-                self.children.append(node)
-        else:
+        if not isinstance(node, str):
             node.parent = self
-            self.children.append(node)
+        self.children.append(node)
 
     def insert_before(self, node, ref):
         i = self.children.index(ref)
-        if isinstance(node, str):
-            if i > 0 and isinstance(self.children[i - 1], str):
-                self.children[i - 1] += node
-            else:
-                self.children.insert(i, node)
-        else:
+        if not isinstance(node, str):
             node.parent = self
-            self.children.insert(i, node)
+        self.children.insert(i, node)
 
     def remove(self, node):
         for i, child in enumerate(self.children):
@@ -116,6 +110,9 @@ class Document:
 
 _CHARREF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)")
 _TAG_NAME = re.compile(r"[^\t\n\f />]*")
+# Where markup may start: '<' followed by a letter, '/', '!' or '?'.  Any
+# other '<' is text and stays inside the surrounding text run.
+_MARKUP_OPEN = re.compile(r"<[A-Za-z/!?]")
 _SPACES = re.compile(r"[\t\n\f ]*")
 _ATTR_NAME = re.compile(r"[^\t\n\f />][^\t\n\f /=>]*")
 _UNQUOTED = re.compile(r"[^\t\n\f >]*")
@@ -196,7 +193,8 @@ class Tokenizer:
                 if not m:
                     return
                 continue
-            lt = s.find("<", pos)
+            m = _MARKUP_OPEN.search(s, pos)
+            lt = m.start() if m else -1
             if lt < 0:
                 yield ("text", _unescape_text(s[pos:]))
                 return

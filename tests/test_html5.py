@@ -192,6 +192,8 @@ def test_block_separated_text_keeps_paragraphs_apart(spark):
     "<b>" * 20000 + "x<p>y",
     "<ul>" + "<li>x" * 20000,
     "<div>" * 5000 + "<li>a" * 5000,
+    "<p>" + "a < " * 100000,
+    "<p>" + "a</q>" * 50000,
 ])
 def test_deeply_malformed_pages_stay_linear(page):
     # Made-up pathological markup for the test: thousands of unclosed elements.
