@@ -89,3 +89,9 @@ def copy_stream(src, dst, chunk: int = 1 << 20) -> int:
             return total
         dst.write(block)
         total += len(block)
+
+
+def is_dir(uri: str) -> bool:
+    """True when ``uri`` names an existing folder."""
+    fs, path = resolve(uri)
+    return fs.get_file_info(path).type == pafs.FileType.Directory

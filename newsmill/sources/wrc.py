@@ -9,6 +9,7 @@ exactly that many bytes.
 from __future__ import annotations
 
 import gzip
+import io
 import re
 
 import pandas as pd
@@ -112,14 +113,42 @@ def _frame(stream, max_record_bytes):
         yield no, None, None, None, f"truncated: {exc}"
 
 
+RANGE_SCHEMA = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("first_position", T.LongType()),
+])
+
+
+def _export_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte ranges of the parts of files this library exported into
+    ``folder`` (from its _done and _report tables), with the position of
+    each part's first record."""
+    from pyspark.sql import Window
+
+    done = spark.read.parquet(files.join(folder, "_done"))
+    counts = spark.read.parquet(files.join(folder, "_report")).groupBy("file", "part").agg(
+        F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = counts.withColumn("first_position", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long"))
+    return done.join(first, ["file", "part"]).select("file", "offset", "length", "first_position")
+
+
 def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64 << 20) -> DataFrame:
-    """Read gzip (or plain) WRC files of a folder, one task per file,
-    framing records by their size lines.
+    """Read gzip (or plain) WRC files of a folder, framing records by their
+    size lines.
 
     Returns wrc_file (file name), record_no (position in the file), url,
     size_line, html and error ('bad_size', 'size_mismatch', 'truncated'
-    or null).  A framing error ends that file; other files go on.
+    or null).  A framing error ends that file (or part); others go on.
+
+    Files exported by this library come with the byte range of every gzip
+    part; those parts are read as separate tasks, so one large file is
+    decoded on many cores.  Other files are read one task per file.
     """
+    if files.is_dir(files.join(folder, "_done")) and files.is_dir(files.join(folder, "_report")):
+        return _read_export_parts(spark, folder, max_record_bytes)
     listing = spark.read.format("binaryFile").load(folder).select("path")
     # Files still being written (or left by a task that died) carry a
     # temporary suffix and are not records yet.
@@ -144,3 +173,24 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
                     yield pd.DataFrame(rows, columns=[f.name for f in FRAMED_SCHEMA])
 
     return listing.mapInPandas(run, FRAMED_SCHEMA)
+
+
+def _read_export_parts(spark: SparkSession, folder: str, max_record_bytes: int) -> DataFrame:
+    ranges = _export_ranges(spark, folder)
+    ranges = ranges.repartition(max(1, spark.sparkContext.defaultParallelism), "file", "offset")
+    cols = [f.name for f in FRAMED_SCHEMA]
+
+    def run(batches):
+        for pdf in batches:
+            for name, offset, length, first in zip(pdf["file"], pdf["offset"], pdf["length"],
+                                                   pdf["first_position"]):
+                with files.open_random(files.join(folder, name)) as raw:
+                    raw.seek(int(offset))
+                    data = raw.read(int(length))
+                rows = [(name, int(first) + no, url, size_line, html, error)
+                        for no, url, size_line, html, error in
+                        _frame(gzip.GzipFile(fileobj=io.BytesIO(data), mode="rb"), max_record_bytes)]
+                if rows:
+                    yield pd.DataFrame(rows, columns=cols)
+
+    return ranges.mapInPandas(run, FRAMED_SCHEMA)

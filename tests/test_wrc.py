@@ -82,11 +82,16 @@ def test_a_file_split_over_many_tasks_stays_in_order(spark, scratch_dir):
     df = spark.createDataFrame(rows, "wrc_file string, record_no bigint, url string, size bigint, html string")
     out = os.path.join(scratch_dir, "split")
     export_wrc_files(df.repartition(6), out)
-    report = spark.read.parquet(os.path.join(out, "_done")).collect()
-    assert {r.file: r.parts for r in report}["hot.wrc.gz"] > 1
+    ranges = spark.read.parquet(os.path.join(out, "_done")).collect()
+    assert sum(1 for r in ranges if r.file == "hot.wrc.gz") > 1
     with gzip.open(os.path.join(out, "hot.wrc.gz"), "rb") as fh:
         text = fh.read().decode("utf-8")
     assert text == "".join(f"https://h.example/{i}\n1\n{i % 10}\n\n" for i in range(3000))
+    # Read back part by part, in parallel, positions continuing across parts.
+    back = read_wrc_files(spark, out).collect()
+    hot = sorted((r.record_no, r.url, r.html) for r in back if r.wrc_file == "hot.wrc.gz")
+    assert hot == [(i, f"https://h.example/{i}", str(i % 10)) for i in range(3000)]
+    assert all(r.error is None for r in back)
 
 
 def test_pages_from_wrc_files_equal_read_wrc(spark, scratch_dir):
