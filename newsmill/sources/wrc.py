@@ -147,9 +147,14 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
     part; those parts are read as separate tasks, so one large file is
     decoded on many cores.  Other files are read one task per file.
     """
+    exported = None
     if files.is_dir(files.join(folder, "_done")) and files.is_dir(files.join(folder, "_report")):
-        return _read_export_parts(spark, folder, max_record_bytes)
+        exported = _read_export_parts(spark, folder, max_record_bytes)
     listing = spark.read.format("binaryFile").load(folder).select("path")
+    if exported is not None:
+        # Files of the export are read by parts above; any others whole.
+        names = spark.read.parquet(files.join(folder, "_done")).select(F.col("file").alias("__name")).distinct()
+        listing = listing.join(names, F.substring_index("path", "/", -1) == F.col("__name"), "left_anti")
     # Files still being written (or left by a task that died) carry a
     # temporary suffix and are not records yet.
     listing = listing.filter(~F.col("path").rlike(r"\.(tmp|part)-[0-9a-f]+$"))
@@ -172,7 +177,8 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
                 if rows:
                     yield pd.DataFrame(rows, columns=[f.name for f in FRAMED_SCHEMA])
 
-    return listing.mapInPandas(run, FRAMED_SCHEMA)
+    whole = listing.mapInPandas(run, FRAMED_SCHEMA)
+    return whole if exported is None else exported.unionByName(whole)
 
 
 def _read_export_parts(spark: SparkSession, folder: str, max_record_bytes: int) -> DataFrame:

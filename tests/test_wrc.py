@@ -130,3 +130,14 @@ def test_unfinished_files_are_not_read(spark, scratch_dir):
         fh.write(b"\x1f\x8b garbage")
     got = [(r.wrc_file, r.html, r.error) for r in read_wrc_files(spark, folder).collect()]
     assert got == [("a.wrc.gz", "x", None)]
+
+
+def test_export_folder_with_other_files(spark, scratch_dir):
+    good = read_wrc(records(spark))
+    out = os.path.join(scratch_dir, "mixed")
+    export_wrc_files(good, out)
+    with gzip.open(os.path.join(out, "other.wrc.gz"), "wb") as fh:
+        fh.write(b"u\n1\nz\n\n")
+    back = read_wrc_files(spark, out).collect()
+    assert sorted({r.wrc_file for r in back}) == ["f1.wrc.gz", "f2.wrc.gz", "other.wrc.gz"]
+    assert len(back) == good.count() + 1 and all(r.error is None for r in back)
