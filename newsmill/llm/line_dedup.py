@@ -11,6 +11,8 @@ to runs.  A run of enough words is deleted from the later text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def pieces(text: Column) -> Column:
     return F.split(F.replace(marked, F.lit(". "), F.lit(". " + CUT)), CUT)
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body(value), with the value computed once a row wherever the optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def words(text: Column) -> Column:
     """Number of words, by the spaces between them."""
     text = F.trim(F.translate(text, "\n", " "))
@@ -87,14 +94,16 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     columns = [c for c in docs.columns if c.lower() != "removed"]
     named = docs.select(*columns, F.xxhash64(doc_id, text).alias("uid"))
     runs = repeated_runs(named.select("uid", F.col(doc_id).alias("rank"), F.col(text).alias("text")).filter("text is not null"))
+    def shortened(part: Column) -> Column:
+        long = F.filter("runs", lambda r: words(F.array_join(F.slice(part, r["start"] + 1, r["end"] - r["start"]), "")) >= least_words)
+        return once(F.flatten(F.transform(long, lambda r: F.sequence(r["start"], r["end"] - 1))), lambda gone: F.struct(
+            F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(part) - 1), gone), lambda i: F.get(part, i)), "").alias("text"),
+            F.size(gone).alias("removed")))
+
     joined = named.join(runs.hint("shuffle_hash"), "uid", "left").withColumn(
-        "part", F.when(F.col("runs").isNotNull(), pieces(F.col(text))))
-    long = F.filter("runs", lambda r: words(F.array_join(F.slice("part", r["start"] + 1, r["end"] - r["start"]), "")) >= least_words)
-    joined = joined.withColumn("gone", F.flatten(F.transform(long, lambda r: F.sequence(r["start"], r["end"] - 1))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("part") - 1), F.col("gone"))
-    shorter = F.when(F.size("gone") > 0, F.array_join(F.transform(kept, lambda i: F.get("part", i)), "")).otherwise(F.col(text))
-    return joined.select(*(shorter.alias(c) if c == text else F.col(c) for c in columns),
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("removed"))
+        "short", F.when(F.col("runs").isNotNull(), once(pieces(F.col(text)), shortened)))
+    return joined.select(*(F.when(F.col("short.removed") > 0, F.col("short.text")).otherwise(F.col(text)).alias(c) if c == text
+                           else F.col(c) for c in columns), F.coalesce("short.removed", F.lit(0)).alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
