@@ -79,17 +79,13 @@ def prune(doc: html5.Document, matcher: _Matcher) -> bool:
     Returns False when the root element itself is removed, which empties
     the page.
     """
-    stack = list(doc.children)
+    stack = [c for c in doc.children if not isinstance(c, str)]
+    if any(matcher.drops_element(el) for el in stack):
+        return False
     strip_attrs = bool(matcher.attributes or matcher.prefixes)
     while stack:
         el = stack.pop()
-        if isinstance(el, str):
-            continue
-        if matcher.drops_element(el):
-            if isinstance(el.parent, html5.Document):
-                return False
-            el.parent.remove(el)
-            continue
+        el.children = [c for c in el.children if isinstance(c, str) or not matcher.drops_element(c)]
         if strip_attrs and el.attrs:
             el.attrs = [(k, v) for k, v in el.attrs if matcher.keeps_attribute(k)]
         stack.extend(c for c in el.children if not isinstance(c, str))
@@ -119,7 +115,10 @@ def page_text(html: str, rules: RuleSet | None = None, block_separator: str | No
 def strip_comments(html: Column) -> Column:
     """Remove every '<!--' ... nearest '-->' span by text matching, also inside
     scripts and attribute values; an unterminated '<!--' stays."""
-    return F.regexp_replace(html, COMMENT_PATTERN, "")
+    # Only text up to the last '-->' can hold a comment; searching no further
+    # keeps pages with many unterminated '<!--' linear.
+    rest = F.substring_index(html, "-->", -1)
+    return F.concat(F.regexp_replace(F.substring(html, F.lit(1), F.length(html) - F.length(rest)), COMMENT_PATTERN, ""), rest)
 
 
 def _tree_udf(rules: RuleSet):

@@ -63,14 +63,12 @@ DEFAULT_RULES = RuleSet(
 def rule_reason(kind: Column, pattern: Column) -> Column:
     """Why a rule is refused, or null when it can be used.
 
-    'empty': the pattern is '' (or, for a class keyword, nothing is left once
-    one leading '^' and one trailing '$' are taken off), which would match
-    every element.  'unknown_kind': the rule kind is not one we apply.
+    'empty': the pattern is '' (or, for a class keyword, just '^' or just '$'),
+    which would match every element.  'unknown_kind': the rule kind is not one we apply.
     """
-    keyword_core = F.regexp_replace(F.regexp_replace(pattern, r"^\^", ""), r"\$$", "")
     return (
         F.when(pattern == "", F.lit("empty"))
-        .when((kind == "class_keywords") & (keyword_core == ""), F.lit("empty"))
+        .when((kind == "class_keywords") & pattern.isin("^", "$"), F.lit("empty"))
         .when(~kind.isin(*RULE_KINDS), F.lit("unknown_kind"))
     )
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +35,7 @@ from newsmill.operators import archives as A
 from newsmill.operators.markup import clean_html, clean_html_and_text
 from newsmill.operators.responses import record_outcomes, stats_from_outcomes
 from newsmill.operators.rules import DEFAULT_RULES, RuleSet, load_rule_set
-from newsmill.session import fresh_dir, spread
+from newsmill.session import fresh_dir
 from newsmill.sinks.wrc import export_files, wrc_record
 from newsmill.sources import manifest as Mf
 from newsmill.sources.tables import read_table
@@ -69,8 +70,10 @@ def _run_id() -> str:
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # no ledger written yet at this location
-        return spark.createDataFrame([], schema)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing written yet at this location
 
 
 def ledger_with_appends(spark: SparkSession, ledger_lines: DataFrame, root: str) -> DataFrame:
@@ -85,9 +88,9 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     """Build one listing's cleaned corpus below ``root``, resumably.
 
     The record table is read once: one write stores every record of the
-    archives read, partitioned by kind ('page', 'reject', 'other'), year,
-    month and archive, so ``root``/records/kind=page is the corpus and
-    ``root``/records/kind=reject the quarantine.  Counts, completeness and
+    archives read, partitioned by year, month and archive.  Rows of kind
+    'page' are the corpus, 'reject' the quarantine, 'other' the rest; an
+    archive read again replaces all its rows of an earlier run.  Counts, completeness and
     archive states come from the small columns of what was written; the
     ledger (``root``/ledger) is appended only after that write commits.
     Rerunning with the same root continues where the last run stopped and
@@ -100,7 +103,9 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     plan = spark.read.parquet(plan_path)
     to_read = plan.filter(F.col("step") == "read").select("archive").distinct()
 
-    recs = spread(records).join(to_read, "archive", "left_semi")
+    # The range lets the scan skip row groups of archives read long ago.
+    low, high = to_read.agg(F.min("archive"), F.max("archive")).first()
+    recs = records.filter(F.col("archive").between(low or "", high or "")).join(to_read, "archive", "left_semi")
     outcomes = record_outcomes(recs)
     year, month = Mf.listing_year(F.lit(listing)), Mf.listing_month(F.lit(listing))
     # One parse per page gives both the cleaned markup and its visible text,
@@ -113,9 +118,10 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
         "kind", year.alias("year"), month.alias("month"), "archive",
     )
     (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "year", "month", "archive").parquet(f"{root}/records"))
+     .partitionBy("year", "month", "archive").parquet(f"{root}/records"))
 
-    written = spark.read.parquet(f"{root}/records").join(to_read, "archive", "left_semi")
+    written = _read_or_empty(spark, f"{root}/records", stored.schema).filter(
+        (F.col("year") == year) & (F.col("month") == month)).join(to_read, "archive", "left_semi")
     stats = stats_from_outcomes(written.select("archive", "kind", "cut_short"))
     states_path = f"{root}/outcomes/{run_id}"
     A.final_states(plan, stats.select("archive", "complete")).write.parquet(states_path)

@@ -17,7 +17,7 @@ from newsmill.operators.classify import classify
 from newsmill.operators.responses import split_rejects
 from newsmill.plans.markup import non_blank_text
 from newsmill.plans.text import non_empty_text, with_prompts
-from newsmill.session import fresh_dir, spread
+from newsmill.session import fresh_dir
 from newsmill.sinks.wrc import wrc_record
 from newsmill.sources.tables import read_table
 from newsmill.sources.wrc import read_wrc as _read_wrc, wrc_rejects as _wrc_rejects
@@ -62,9 +62,10 @@ def labelled_records(good: DataFrame, labels: DataFrame) -> DataFrame:
 
 def write_labelled(labelled: DataFrame, out_dir: str) -> None:
     """Store labelled rows partitioned by label, and export the plain text
-    records, each followed by a blank line, uncompressed."""
+    records of the stored rows, each followed by a blank line, uncompressed."""
     labelled.write.partitionBy("label").parquet(f"{out_dir}/table")
-    labelled.select("record").write.option("lineSep", "\n\n").text(f"{out_dir}/text")
+    stored = labelled.sparkSession.read.schema(labelled.schema).parquet(f"{out_dir}/table")
+    stored.select("record").write.option("lineSep", "\n\n").text(f"{out_dir}/text")
 
 
 # ------------------------------------------------------------------ queries
@@ -74,7 +75,7 @@ def _replies(spark, folder):
 
 
 def _good(spark, folder):
-    return spread(_read_wrc(read_table(spark, folder, "wrc_records")))
+    return _read_wrc(read_table(spark, folder, "wrc_records"))
 
 
 def latest_replies_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +187,7 @@ def validate_news(spark: SparkSession, folder: str, make_predict_fn, batch_size:
     # Rows of failed batches have no label; Spark keeps them in its default
     # partition and reads them back with a null label.
     labelled.write.partitionBy("label").parquet(f"{out}/table")
-    stored = spark.read.parquet(f"{out}/table")
+    stored = spark.read.schema(labelled.schema).parquet(f"{out}/table")
     label = F.coalesce(F.col("label"), F.lit("failed"))
     stored.select(wrc_record(F.col("url"), F.col("html"), label)).write.option(
         "lineSep", "\n\n").text(f"{out}/text")

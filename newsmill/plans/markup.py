@@ -9,7 +9,6 @@ from newsmill.functions.text import collapse_markup_whitespace, normalize_text,
 from newsmill.operators import markup as M
 from newsmill.operators.responses import response_pages as _response_pages
 from newsmill.operators.rules import load_rule_set, validate_rules as _validate_rules
-from newsmill.session import spread
 from newsmill.sources.tables import read_table
 
 
@@ -25,7 +24,7 @@ def non_blank_text(df: DataFrame, col: str = "text") -> DataFrame:
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(_response_pages(read_table(spark, folder, "warc_records")))
+    return _response_pages(read_table(spark, folder, "warc_records"))
 
 
 def _rules(spark: SparkSession, folder: str, rule_set: str = "default"):
@@ -101,7 +100,7 @@ def pages_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page of the shared page table."""
     rules = _rules(spark, folder)
     return non_blank_text(
-        spread(read_table(spark, folder, "pages"))
+        read_table(spark, folder, "pages")
         .select("page_id", "url", M.raw_cleaned_text(F.col("html"), rules).alias("text"))
     )
 
@@ -113,7 +112,7 @@ SELECT rule_id, rule_set, rule_kind, pattern, reason IS NULL AS accepted, reason
 FROM (SELECT *,
         CASE WHEN pattern = '' THEN 'empty'
              WHEN rule_kind = 'class_keywords'
-                  AND regexp_replace(regexp_replace(pattern, '^\^', ''), '\$$', '') = '' THEN 'empty'
+                  AND pattern IN ('^', '$') THEN 'empty'
              WHEN rule_kind NOT IN ('tags', 'classes', 'class_keywords', 'attribute_prefixes', 'attributes')
                   THEN 'unknown_kind'
         END AS reason

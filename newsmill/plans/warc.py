@@ -31,6 +31,26 @@ def responses(spark: SparkSession, folder: str) -> DataFrame:
     return R.responses(_records(spark, folder)).select("record_id", "archive", "record_no", "url", "payload")
 
 
+def duplicate_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive, the responses that repeat the URL and payload of an earlier
+    one, and their bytes, to size re-crawls.
+
+    Only a hash of each payload is shuffled.  The first of equal responses is
+    found by a minimum, so a response repeated very often stays one row a task.
+    """
+    records = _records(spark, folder)
+    seen = R.responses(records).select(
+        "archive", "record_no", "record_id", F.coalesce("url", F.lit("")).alias("url"),
+        F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("bytes"))
+    first = seen.groupBy("url", "digest", "bytes").agg(F.min(F.struct("archive", "record_no", "record_id")).alias("first"))
+    rows = (records.select("archive", *(F.lit(0).cast("long").alias(c) for c in ("n", "new", "total", "new_bytes"))).distinct()
+            .union(seen.select("archive", F.lit(1), F.lit(0), "bytes", F.lit(0)))
+            .union(first.select("first.archive", F.lit(0), F.lit(1), F.lit(0), "bytes")))
+    return rows.groupBy("archive").agg(
+        F.sum("n").alias("responses"), (F.sum("n") - F.sum("new")).alias("repeats"),
+        (F.sum("total") - F.sum("new_bytes")).alias("repeat_bytes"))
+
+
 def http_body(spark: SparkSession, folder: str) -> DataFrame:
     """HTTP bodies of responses, flagging payloads without a header end."""
     return R.http_body(_records(spark, folder))

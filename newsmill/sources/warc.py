@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import re
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ def _content_length(lines):
     return value
 
 
-def frame_records(stream, max_record_bytes: int = 1 << 30):
+def frame_records(stream):
     """Yield (record_no, header_lines, payload, error) from a WARC stream."""
     no = 0
     while True:
@@ -60,7 +61,7 @@ def frame_records(stream, max_record_bytes: int = 1 << 30):
             lines.append(line.rstrip(b"\r\n").decode("utf-8", "replace"))
             line = stream.readline()
         value = _content_length(lines)
-        if value is None or not _DIGITS.match(value) or int(value) > max_record_bytes:
+        if value is None or not _DIGITS.match(value):
             yield no, lines, b"", "bad_length"
             return
         size = int(value)
@@ -107,7 +108,7 @@ def read_warc_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz",
                             if held >= batch_bytes:
                                 yield pd.DataFrame(rows, columns=cols)
                                 rows, held = [], 0
-                except (EOFError, OSError) as exc:
+                except (EOFError, OSError, zlib.error) as exc:
                     rows.append((name, next_no, [], b"", f"truncated: {exc}"))
                 if rows:
                     yield pd.DataFrame(rows, columns=cols)

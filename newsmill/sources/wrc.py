@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ FRAMED_SCHEMA = T.StructType([
 _SIZE = re.compile(r"^[+-]?[0-9]+$")
 
 
-def _frame(stream, max_record_bytes):
+def _frame(stream):
     """Yield (record_no, url, size_line, html, error) from one WRC stream.
 
     A size line that is not a non-negative integer, a record shorter than
@@ -98,7 +99,7 @@ def _frame(stream, max_record_bytes):
                 return
             size_text = size_line.rstrip(b"\n").decode("utf-8", "replace")
             stripped = size_text.strip()
-            if not _SIZE.match(stripped) or int(stripped) < 0 or int(stripped) > max_record_bytes:
+            if not _SIZE.match(stripped) or int(stripped) < 0:
                 yield no, url, size_text, None, "bad_size"
                 return
             size = int(stripped)
@@ -109,7 +110,7 @@ def _frame(stream, max_record_bytes):
             stream.read(2)
             yield no, url, size_text, body.decode("utf-8", "replace"), None
             no += 1
-    except (EOFError, OSError, gzip.BadGzipFile) as exc:
+    except (EOFError, OSError, zlib.error) as exc:
         yield no, None, None, None, f"truncated: {exc}"
 
 
@@ -135,7 +136,7 @@ def _export_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return done.join(first, ["file", "part"]).select("file", "offset", "length", "first_position")
 
 
-def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64 << 20) -> DataFrame:
+def read_wrc_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read gzip (or plain) WRC files of a folder, framing records by their
     size lines.
 
@@ -149,7 +150,7 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
     """
     exported = None
     if files.is_dir(files.join(folder, "_done")) and files.is_dir(files.join(folder, "_report")):
-        exported = _read_export_parts(spark, folder, max_record_bytes)
+        exported = _read_export_parts(spark, folder)
     listing = spark.read.format("binaryFile").load(folder).select("path")
     if exported is not None:
         # Files of the export are read by parts above; any others whole.
@@ -168,8 +169,8 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
                 with files.open_random(uri) as raw:
                     magic = raw.read(2)
                     raw.seek(0)
-                    stream = gzip.GzipFile(fileobj=raw, mode="rb") if magic == b"\x1f\x8b" else raw
-                    for rec in _frame(stream, max_record_bytes):
+                    stream = gzip.GzipFile(fileobj=raw, mode="rb") if magic == b"\x1f\x8b" else io.BufferedReader(raw)
+                    for rec in _frame(stream):
                         rows.append((name,) + rec)
                         if len(rows) >= 1000:
                             yield pd.DataFrame(rows, columns=[f.name for f in FRAMED_SCHEMA])
@@ -181,7 +182,7 @@ def read_wrc_files(spark: SparkSession, folder: str, max_record_bytes: int = 64
     return whole if exported is None else exported.unionByName(whole)
 
 
-def _read_export_parts(spark: SparkSession, folder: str, max_record_bytes: int) -> DataFrame:
+def _read_export_parts(spark: SparkSession, folder: str) -> DataFrame:
     ranges = _export_ranges(spark, folder)
     ranges = ranges.repartition(max(1, spark.sparkContext.defaultParallelism), "file", "offset")
     cols = [f.name for f in FRAMED_SCHEMA]
@@ -195,7 +196,7 @@ def _read_export_parts(spark: SparkSession, folder: str, max_record_bytes: int)
                     data = raw.read(int(length))
                 rows = [(name, int(first) + no, url, size_line, html, error)
                         for no, url, size_line, html, error in
-                        _frame(gzip.GzipFile(fileobj=io.BytesIO(data), mode="rb"), max_record_bytes)]
+                        _frame(gzip.GzipFile(fileobj=io.BytesIO(data), mode="rb"))]
                 if rows:
                     yield pd.DataFrame(rows, columns=cols)
 

@@ -38,7 +38,7 @@ def test_rerun_repeats_only_pending_work(spark, scratch_dir):
     for archive, state in states.items():
         assert states2[archive] == ("done" if state == "ingested" else state)
     assert second.appended.count() == 0
-    corpus = spark.read.parquet(os.path.join(root, "records", "kind=page"))
+    corpus = spark.read.parquet(os.path.join(root, "records")).filter("kind = 'page'")
     assert corpus.count() == corpus.select("archive", "record_no").distinct().count()
     assert corpus.count() == pages_before
     ledger = spark.read.parquet(os.path.join(root, "ledger"))

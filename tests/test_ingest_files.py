@@ -58,7 +58,7 @@ def test_ingest_from_files_and_resume(spark, scratch_dir):
     states2 = {r.archive.rsplit("-", 1)[-1]: r.state for r in second.outcomes.collect()}
     assert states2 == {"00001.warc.gz": "done", "00002.warc.gz": "done",
                        "00003.warc.gz": "incomplete", "00009.warc.gz": "fetch_failed"}
-    corpus = spark.read.parquet(os.path.join(root, "records", "kind=page"))
+    corpus = spark.read.parquet(os.path.join(root, "records")).filter("kind = 'page'")
     assert corpus.count() == 7
     fetched = spark.read.parquet(os.path.join(root, "fetch_log", "*", "fetched")).filter(F.col("status") == "cached")
     assert fetched.count() == 1  # the incomplete archive is reused from staging on the rerun
