@@ -163,10 +163,15 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     label = shared.join(joined, "node", "left").select("band", "node", "n", "low", "high", F.coalesce("component", "node").alias("component"))
     split = label.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).filter("one < other").select("band")
     open_ = stored(label.join(split, "band", "left_semi"), f"{folder}/open")
-    near = open_.select("band", F.col("node").alias("v"), F.col("n").alias("m"), F.col("component").alias("with"))
-    pairs = open_.join(near, "band").filter(
-        (F.col("component") != F.col("with")) & (F.col("node") > F.col("v")) & ~F.col("v").eqNullSafe(F.col("low"))
-        & (F.col("node") != F.col("high")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+    # Within one component nothing is open, so the largest of a bucket stays on one side of the join.
+    parts = open_.groupBy("band", "component").count()
+    largest = parts.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    others = open_.join(largest, "band").filter("component != largest").select(
+        "band", F.col("node").alias("v"), F.col("n").alias("m"), F.col("component").alias("with"))
+    pairs = open_.join(others, "band").filter(
+        (F.col("component") != F.col("with")) & ~F.col("node").isin(F.col("low"), F.col("high"))
+        & ~F.col("v").isin(F.col("low"), F.col("high")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))) \
+        .select(F.greatest("node", "v").alias("node"), F.least("node", "v").alias("v"))
     more = confirmed(pairs.select(F.col("node").alias("u"), "v").distinct())
     final = components(links.union(more), f"{folder}/final")
 
