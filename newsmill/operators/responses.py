@@ -163,9 +163,9 @@ def record_outcomes(records: DataFrame) -> DataFrame:
     response = is_response()
     cut = cut_short()
     if "error" in records.columns:
-        # Records framed from files carry the reader's verdict: any framing
-        # error means the rest of the archive could not be read.
-        cut = cut | F.col("error").isNotNull()
+        # Records framed from files carry the reader's verdict.  A length that
+        # is no number spoils its own record only; other errors lose content.
+        cut = cut | (F.coalesce("error", F.lit("bad_length")) != "bad_length")
     reason = F.when(response, F.coalesce(length_error(), F.col("body_error")))
     kind = F.when(~response, F.lit("other")).when(reason.isNull(), F.lit("page")).otherwise(F.lit("reject"))
     return flagged.select(

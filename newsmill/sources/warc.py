@@ -7,13 +7,14 @@ are framed by length only, since a payload may itself contain 'WARC/1.0'.
 
 gzip is not splittable, so each archive is read by one task that streams
 it and yields batches bounded by bytes; a cluster reads as many archives
-at once as it has cores.  A record whose length cannot be read ends its
-archive with an error row; the other archives go on.
+at once as it has cores.  A record lies within one gzip member.  A record
+whose length cannot be read, or whose member is damaged, becomes an error row,
+and reading goes on with the next member.
 """
 
 from __future__ import annotations
 
-import gzip
+import io
 import re
 import zlib
 
@@ -33,6 +34,11 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+#: Bytes read at once.
+CHUNK = 1 << 20
+#: How a gzip member starts.
+GZIP_START = b"\x1f\x8b\x08"
+
 _DIGITS = re.compile(r"^[0-9]+$")
 _WS = " \t\n\x0b\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -47,30 +53,102 @@ def _content_length(lines):
     return value
 
 
-def frame_records(stream):
-    """Yield (record_no, header_lines, payload, error) from a WARC stream."""
-    no = 0
-    while True:
+def _first_line(stream):
+    """The next line that is not blank; empty at the end."""
+    line = stream.readline()
+    while line in (b"\r\n", b"\n"):
         line = stream.readline()
-        while line in (b"\r\n", b"\n"):
-            line = stream.readline()
-        if not line:
-            return
+    return line
+
+
+def _payload(stream, size):
+    """Up to ``size`` bytes, without reserving room for a length that may be false."""
+    parts = []
+    while size and (part := stream.read(min(size, CHUNK))):
+        parts.append(part)
+        size -= len(part)
+    return b"".join(parts)
+
+
+def frame_records(stream):
+    """Yield (header_lines, payload, error), up to a record whose end is unknown.
+
+    The line behind a record is read first: where each record has a gzip
+    member of its own, this checks the record's checksum.
+    """
+    line = _first_line(stream)
+    while line:
         lines = []
         while line and line not in (b"\r\n", b"\n"):
             lines.append(line.rstrip(b"\r\n").decode("utf-8", "replace"))
             line = stream.readline()
         value = _content_length(lines)
         if value is None or not _DIGITS.match(value):
-            yield no, lines, b"", "bad_length"
+            yield lines, b"", "bad_length"
             return
-        size = int(value)
-        payload = stream.read(size)
-        if len(payload) < size:
-            yield no, lines, payload, "short_payload"
+        payload = _payload(stream, int(value))
+        if len(payload) < int(value):
+            yield lines, payload, "short_payload"
             return
-        yield no, lines, payload, None
-        no += 1
+        line = _first_line(stream)
+        yield lines, payload, None
+
+
+class Member(io.RawIOBase):
+    """The content of one gzip member; ``packed`` holds the bytes read from the file but not yet used."""
+
+    def __init__(self, raw, packed):
+        self.raw, self.packed, self.unzip = raw, packed, zlib.decompressobj(wbits=31)
+
+    def readable(self):
+        return True
+
+    def readinto(self, out):
+        while not self.unzip.eof:
+            self.packed = self.packed or self.raw.read(CHUNK)
+            ended = not self.packed
+            part = self.unzip.decompress(self.packed, len(out))
+            self.packed = self.unzip.unused_data if self.unzip.eof else self.unzip.unconsumed_tail
+            if part:
+                out[:len(part)] = part
+                return len(part)
+            if ended and not self.unzip.eof:
+                raise EOFError("the file ends inside a gzip member")
+        return 0
+
+
+def _from_next_member(raw, packed):
+    """The bytes from the next start of a gzip member on; empty if there is none."""
+    packed = packed[1:]
+    while (at := packed.find(GZIP_START)) < 0:
+        more = raw.read(CHUNK)
+        if not more:
+            return b""
+        packed = packed[-len(GZIP_START) + 1:] + more
+    return packed[at:]
+
+
+def archive_records(raw):
+    """Yield (record_no, header_lines, payload, error) of a gzip archive.
+
+    Behind a record that cannot be framed, and behind a damaged member,
+    reading goes on with the next member.
+    """
+    no, packed = 0, b""
+    while packed := packed.lstrip(b"\0") or raw.read(CHUNK):
+        member = Member(raw, packed)
+        stream = io.BufferedReader(member, CHUNK)
+        try:
+            for lines, payload, error in frame_records(stream):
+                yield no, lines, payload, error
+                no += 1
+            while stream.read(CHUNK):
+                pass
+            packed = member.packed
+        except zlib.error as exc:
+            yield no, [], b"", f"damaged: {exc}"
+            no += 1
+            packed = _from_next_member(raw, member.packed)
 
 
 def read_warc_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz",
@@ -100,15 +178,15 @@ def read_warc_files(spark: SparkSession, folder: str, glob: str = "*.warc.gz",
                 name = files.relative_to(folder, uri)
                 rows, held, next_no = [], 0, 0
                 try:
-                    with files.open_input(uri) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
-                        for no, lines, payload, error in frame_records(stream):
+                    with files.open_input(uri) as raw:
+                        for no, lines, payload, error in archive_records(raw):
                             rows.append((name, no, lines, payload, error))
                             next_no = no + 1
                             held += len(payload)
                             if held >= batch_bytes:
                                 yield pd.DataFrame(rows, columns=cols)
                                 rows, held = [], 0
-                except (EOFError, OSError, zlib.error) as exc:
+                except (EOFError, OSError) as exc:
                     rows.append((name, next_no, [], b"", f"truncated: {exc}"))
                 if rows:
                     yield pd.DataFrame(rows, columns=cols)

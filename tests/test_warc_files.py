@@ -1,9 +1,10 @@
 """Framing gzip WARC archives read from files."""
 
 import gzip
+import io
 import os
 
-from newsmill.sources.warc import read_warc_files
+from newsmill.sources.warc import archive_records, read_warc_files
 
 
 def member(lines, payload, newline=b"\r\n", length=None, tail=b"\r\n\r\n"):
@@ -41,8 +42,27 @@ def test_framing_by_length(spark, scratch_dir):
     assert bytes(g[1].payload).endswith(b"WARC-Type: fake\r\n\r\n")
     assert g[2].header_lines == ["WARC/1.0", "WARC-Type: response", f"Content-Length: {len(b'HTTP/1.1 200 OK' + chr(10).encode() * 2 + b'<p>lf</p>')}"]
     b = sorted(by_file["2025/badlen.warc.gz"], key=lambda r: r.record_no)
-    assert [r.error for r in b] == [None, "bad_length"]
+    assert [r.error for r in b] == [None, "bad_length", None]
     c = sorted(by_file["2025/cut.warc.gz"], key=lambda r: r.record_no)
     assert [r.error for r in c] == [None, "short_payload"] and bytes(c[1].payload) == b"short"
     t = by_file["2025/torn.warc.gz"]
     assert t[0].error is None and t[-1].error is not None
+
+
+def test_reading_goes_on_behind_a_damaged_member():
+    # Made-up archive for the test: one member's checksum is wrong, another's content is overwritten.
+    good = [member(["WARC/1.0", f"Name: {i}"], bytes(range(256)) * 40) for i in range(5)]
+    good[1] = good[1][:-8] + b"\0\0\0\0" + good[1][-4:]
+    good[3] = good[3][:20] + b"\xff" * 30 + good[3][50:]
+    rows = list(archive_records(io.BytesIO(b"".join(good))))
+    assert [r[0] for r in rows] == [0, 1, 2, 3, 4]
+    assert [r[3] is None for r in rows] == [True, False, True, False, True]
+    assert [r[1][1] for r in rows if r[3] is None] == ["Name: 0", "Name: 2", "Name: 4"]
+
+
+def test_records_of_one_member_and_false_lengths():
+    # Made-up archives for the test.
+    plain = b"".join(gzip.decompress(member(["WARC/1.0"], b"x" * n)) for n in (0, 5, 3_000_000))
+    assert [len(r[2]) for r in archive_records(io.BytesIO(gzip.compress(plain)))] == [0, 5, 3_000_000]
+    long = member(["WARC/1.0"], b"abc", length=10 ** 30) + member(["WARC/1.0"], b"next")
+    assert [(r[2][:4], r[3]) for r in archive_records(io.BytesIO(long))] == [(b"abc\r", "short_payload"), (b"next", None)]
