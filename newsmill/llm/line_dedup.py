@@ -1,12 +1,13 @@
-"""Repeated passages: later copies of a run of lines are deleted.
-
-A text is taken apart after every line break and every sentence end.  Pairs of
-neighbouring pieces are hashed and winnowed: of every two neighbouring pairs
-the smaller hash becomes a fingerprint, and so does every long piece by
-itself.  Two copies of a passage therefore select the same fingerprints.  Each
-fingerprint is matched with its first occurrence, the match is extended by a
-piece to either side where both texts agree, and matches that touch are joined
-to runs.  A run of enough words is deleted from the later text.
+"""Repeated passages: later copies of a run of words are deleted.
+
+Every run of ``GRAM`` words is hashed and the hashes are winnowed: of each
+``window`` neighbouring ones the smallest becomes a fingerprint.  Two copies of
+a passage of ``least_words`` words therefore have a fingerprint in common,
+wherever they start and end and whatever surrounds them.  Each fingerprint is
+matched with its first occurrence.  Neighbouring fingerprints of a passage
+touch, so matches that touch are joined to runs, and each run is extended word
+by word to either side as far as the text agrees with the earlier one.  A run
+of enough words is deleted from the later text.
 """
 
 from __future__ import annotations
@@ -16,20 +17,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsmill.session import fresh_dir
 from newsmill.sources.tables import read_table
 
-#: A noncharacter that marks the cuts; it is dropped from texts that hold it.
-CUT = "\uffff"
-#: A piece of so many characters is a fingerprint by itself.
-LONG_PIECE = 100
 #: Shorter runs are left alone.
 LEAST_WORDS = 25
 
 
 def pieces(text: Column) -> Column:
-    """The text's lines and sentences, each with the separator that ends it."""
-    marked = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit(CUT), F.lit("")), F.lit("\n"), F.lit("\n" + CUT))
-    return F.split(F.replace(marked, F.lit(". "), F.lit(". " + CUT)), CUT)
+    """The text's words, each with the white space that follows it."""
+    return F.split(text, r"(?<=\s)(?=\S)")
+
+
+def hashes(text: Column) -> Column:
+    """A hash of each word of the text, without white space."""
+    return F.transform(F.split(F.btrim(text, F.lit(" \n\r\t\x0b\f")), r"\s+"), lambda w: F.xxhash64(w))
 
 
 def once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,54 +39,81 @@ def once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def words(text: Column) -> Column:
-    """Number of words, by the spaces between them."""
-    text = F.trim(F.translate(text, "\n", " "))
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+def joined(values: Column, width: int, join: Callable[..., Column]) -> Column:
+    """``join`` over each ``width`` neighbouring values; none where fewer are left."""
+    def further(held: int, reached: int) -> Callable[[Column], Column]:
+        steps = sorted({min(i * held, reached - held) for i in range(1, 4)})
+        return lambda v: F.transform(v, lambda x, i: join(x, *(F.get(v, i + s) for s in steps)))
+
+    held = 1
+    while held < width:  # each step joins what up to four places hold
+        reached = min(4 * held, width)
+        values, held = once(values, further(held, reached)), reached
+    return once(values, lambda v: F.slice(v, F.lit(1), F.greatest(F.size(v) - width + 1, F.lit(0))))
+
+
+def widths(least_words: int) -> tuple[int, int]:
+    """(words in a fingerprint, neighbours of which one is chosen): any ``least_words`` words hold a
+    chosen one, and the next is never further away than its own width."""
+    gram = (least_words + 2) // 2
+    return gram, max(1, least_words - gram + 1)
+
 
+def fingerprints(texts: DataFrame, gram: int, window: int) -> DataFrame:
+    """(uid, rank, print, position) of each selected run of words in ``texts`` (uid, rank, text)."""
+    low = (1 << 31) - 1  # the order is that of the upper bits; the lower ones hold the position
+    placed = lambda g: F.transform(g, lambda x, i: x.bitwiseOR(F.lit(low)) - low + i)
+    chosen = once(joined(hashes(F.col("text")), gram, F.xxhash64), lambda g: F.transform(
+        F.array_distinct(joined(placed(g), window, F.least)),
+        lambda x: once(x.bitwiseAND(F.lit(low)).cast("int"), lambda i: F.struct(F.get(g, i).alias("print"), i.alias("position")))))
+    return texts.select("uid", "rank", F.inline(chosen))
 
-def fingerprints(texts: DataFrame) -> DataFrame:
-    """(print, at, size, before, after) of each selected place in ``texts`` (uid, rank, text).
 
-    ``at`` orders all places of the corpus; ``before`` and ``after`` are
-    hashes of the neighbouring pieces.
+def before(words: Column, at: Column, reach: int) -> Column:
+    """Up to ``reach`` words that end at a place, the nearest first."""
+    return F.reverse(F.slice(words, F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach))))
+
+
+def after(words: Column, at: Column, reach: int) -> Column:
+    """Up to ``reach`` words from a place on."""
+    return F.slice(words, at + 1, F.lit(reach))
+
+
+def repeated_runs(texts: DataFrame, least_words: int, folder: str) -> DataFrame:
+    """(uid, edges): for each text the left and right edges in turn of the runs that stand earlier in the corpus.
+
+    An edge has its place ``at`` and the hashes ``near`` of the words that lie beyond it in the earlier text.
     """
-    part = texts.select("uid", "rank", pieces(F.col("text")).alias("part"))
-    hashed = part.select("uid", "rank", F.transform("part", lambda p: F.xxhash64(F.btrim(p, F.lit(" \n\r\t")))).alias("h"),
-                         F.transform("part", lambda p: F.length(p) >= LONG_PIECE).alias("long"))
-    paired = hashed.withColumn("g", F.zip_with(
-        F.slice("h", 1, F.size("h") - 1), F.slice("h", 2, F.size("h") - 1), lambda a, b: F.xxhash64(a, b)))
-    near = lambda i: F.coalesce(F.get("h", i) % (1 << 31), F.lit(0)).cast("int")
-    place = lambda name, i, size: F.struct(
-        name.alias("print"), i.alias("position"), F.lit(size).alias("size"), near(i - 1).alias("before"), near(i + size).alias("after"))
-    chosen = F.transform("g", lambda g, i: F.when(
-        (g <= F.coalesce(F.get("g", i + 1), g)) | (g < F.get("g", i - 1)), place(g, i, 2)))
-    alone = F.transform("h", lambda h, i: F.when(F.get("long", i), place(h, i, 1)))
-    return paired.select("uid", "rank", F.inline(F.array_compact(F.concat(chosen, alone))))
-
-
-def repeated_runs(texts: DataFrame) -> DataFrame:
-    """(uid, runs): for each text the runs [first, last) of pieces that stand earlier in the corpus."""
-    prints = fingerprints(texts)
-    repeated = prints.groupBy("print", "size").count().filter("count > 1")
-    prints = prints.join(repeated, ["print", "size"], "left_semi")
-    first = prints.groupBy("print", "size").agg(F.min(F.struct("rank", "uid", "position", "before", "after")).alias("first"))
-    later = prints.join(first, ["print", "size"]).filter(F.struct("rank", "uid", "position") > F.struct(
-        F.col("first.rank").alias("rank"), F.col("first.uid").alias("uid"), F.col("first.position").alias("position")))
-    grown = lambda side: ((F.col(side) == F.col(f"first.{side}")) & (F.col(side) != 0)).cast("int")
-    spans = later.select("uid", (F.col("position") - grown("before")).alias("start"),
-                         (F.col("position") + F.col("size") + grown("after")).alias("end"))
-    ordered = Window.partitionBy("uid").orderBy("start", "end")
-    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    new = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-    runs = new.withColumn("run", F.sum("new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))) \
-        .groupBy("uid", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy("uid").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    spark, (gram, window) = texts.sparkSession, widths(least_words)
+    fingerprints(texts, gram, window).write.parquet(f"{folder}/prints")
+    prints = spark.read.parquet(f"{folder}/prints")
+    # Stored, so that a join with a very common fingerprint can be split.
+    prints.groupBy("print").agg(F.min(F.struct("rank", "uid", "position")).alias("first"), F.count("*").alias("copies")) \
+        .filter("copies > 1").select("print", "first").write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    later = prints.join(first, "print").filter(F.struct("rank", "uid", "position") > F.col("first"))
+    ordered = Window.partitionBy("uid").orderBy("position")
+    new = F.coalesce(F.col("position") > F.lag("position").over(ordered) + gram, F.lit(True)).cast("int")
+    match = F.struct("position", F.col("first.uid").alias("source"), F.col("first.position").alias("place"))
+    runs = later.select("uid", "position", match.alias("match"), new.alias("new")) \
+        .withColumn("run", F.sum("new").over(ordered)).groupBy("uid", "run").agg(F.min("match").alias("left"), F.max("match").alias("right"))
+    runs.select("uid", "run", F.inline(F.array(
+        F.struct(F.lit(0).alias("side"), "left.*"), F.struct(F.lit(1).alias("side"), "right.*")))).write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+
+    wanted = edges.groupBy(F.col("source").alias("uid")).agg(F.collect_set(F.struct("side", "place")).alias("wanted"))
+    around = once(hashes(F.col("text")), lambda h: F.transform("wanted", lambda x: F.struct(
+        x["side"].alias("side"), x["place"].alias("place"),
+        F.when(x["side"] == 0, before(h, x["place"], window - 1)).otherwise(after(h, x["place"] + gram, window - 1)).alias("near"))))
+    near = texts.join(wanted.hint("shuffle_hash"), "uid").select(F.col("uid").alias("source"), F.inline(around)) \
+        .dropDuplicates(["source", "side", "place"])
+    edge = F.struct("run", "side", (F.col("position") + F.col("side") * gram).alias("at"), "near")
+    return edges.join(near, ["source", "side", "place"]).groupBy("uid").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with later copies of passages taken out of ``text``, and ``removed``, the number of pieces taken out.
+    """``docs`` with later copies of passages taken out of ``text``, and ``removed``, the number of words taken out.
 
     The copy that stays is that of the smallest doc_id (null ids first).  Rows
     equal in id and text are one document to this operator: all or none of
@@ -93,17 +122,32 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     columns = [c for c in docs.columns if c.lower() != "removed"]
     named = docs.select(*columns, F.xxhash64(doc_id, text).alias("uid"))
-    runs = repeated_runs(named.select("uid", F.col(doc_id).alias("rank"), F.col(text).alias("text")).filter("text is not null"))
+    runs = repeated_runs(named.select("uid", F.col(doc_id).alias("rank"), F.col(text).alias("text")).filter("text is not null"),
+                         least_words, fresh_dir(docs.sparkSession, "repeated-passages"))
+    reach = widths(least_words)[1] - 1
+
+    def agreeing(own: Column, near: Column) -> Column:
+        same = F.zip_with(own, near, lambda a, b: F.coalesce(a == b, F.lit(False)))
+        return (F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1).cast("int")
+
+    def grown(h: Column) -> Column:
+        """Each run as the places of its words."""
+        def run(i):
+            left, right = F.get("edges", 2 * i), F.get("edges", 2 * i + 1)
+            return F.sequence(left["at"] - agreeing(before(h, left["at"], reach), left["near"]),
+                              right["at"] + agreeing(after(h, right["at"], reach), right["near"]) - 1)
+        return F.transform(F.sequence(F.lit(0), (F.size("edges") / 2).cast("int") - 1), run)
+
     def shortened(part: Column) -> Column:
-        long = F.filter("runs", lambda r: words(F.array_join(F.slice(part, r["start"] + 1, r["end"] - r["start"]), "")) >= least_words)
-        return once(F.flatten(F.transform(long, lambda r: F.sequence(r["start"], r["end"] - 1))), lambda gone: F.struct(
+        long = F.filter(once(hashes(F.col(text)), grown), lambda r: F.size(r) >= least_words)
+        return once(F.array_distinct(F.flatten(long)), lambda gone: F.struct(
             F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(part) - 1), gone), lambda i: F.get(part, i)), "").alias("text"),
             F.size(gone).alias("removed")))
 
-    joined = named.join(runs.hint("shuffle_hash"), "uid", "left").withColumn(
-        "short", F.when(F.col("runs").isNotNull(), once(pieces(F.col(text)), shortened)))
-    return joined.select(*(F.when(F.col("short.removed") > 0, F.col("short.text")).otherwise(F.col(text)).alias(c) if c == text
-                           else F.col(c) for c in columns), F.coalesce("short.removed", F.lit(0)).alias("removed"))
+    short = named.join(runs.hint("shuffle_hash"), "uid", "left").withColumn(
+        "short", F.when(F.col("edges").isNotNull(), once(pieces(F.col(text)), shortened)))
+    return short.select(*(F.when(F.col("short.removed") > 0, F.col("short.text")).otherwise(F.col(text)).alias(c) if c == text
+                          else F.col(c) for c in columns), F.coalesce("short.removed", F.lit(0)).alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,6 +140,19 @@ def test_later_copies_of_passages_go(spark, odd, none):
     assert line_dedup.drop_repeated_lines(odd).columns == ["doc_id", "text", "score", "removed"]
 
 
+def test_copies_go_wherever_they_start_and_end(spark):
+    """A passage inside one sentence, between other marks, and one of just enough words; one word less stays."""
+    long, least = prose(60, 55).split(" "), prose(61, 25)
+    parts = [prose(70 + i, 12) for i in range(12)]
+    docs = [f"{parts[0]} {' '.join(long)} {parts[1]}", f"{parts[2]} {' '.join(long)} {parts[3]}", f"{parts[4]}! {'; '.join(long)}? {parts[5]}",
+            f"{parts[6]}\n\n{'; '.join(long)}? {parts[7]}", f"{parts[8]} {least} {parts[9]}", f"{parts[10]} {least} {parts[11]}",
+            f"{parts[1]} {least.rsplit(' ', 1)[0]} {parts[0]}"]
+    got = rows_by_id(line_dedup.drop_repeated_lines(spark.createDataFrame([(i, t, "") for i, t in enumerate(docs)], DOCS)))
+    assert [got[i].text for i in range(7)] == [docs[0], f"{parts[2]} {parts[3]}", docs[2], f"{parts[6]}\n\n{parts[7]}",
+                                               docs[4], f"{parts[10]} {parts[11]}", docs[6]]
+    assert [got[i].removed for i in range(7)] == [0, 55, 0, 55, 0, 25, 0]
+
+
 def test_labels_are_learned(spark, odd, none):
     """Insults here are placeholders made up for the test."""
     good = [(i, prose(i, 50), 0.0) for i in range(120)]
