@@ -8,8 +8,10 @@ are framed by length only, since a payload may itself contain 'WARC/1.0'.
 gzip is not splittable, so each archive is read by one task that streams
 it and yields batches bounded by bytes; a cluster reads as many archives
 at once as it has cores.  A record lies within one gzip member.  A record
-whose length cannot be read, or whose member is damaged, becomes an error row,
-and reading goes on with the next member.
+whose length cannot be read becomes an error row, and reading goes on with the
+next record header behind a blank line; a header that stands so in that
+record's own payload is taken for a record too.  A damaged member becomes an
+error row, and reading goes on with the next member.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ CHUNK = 1 << 20
 GZIP_START = b"\x1f\x8b\x08"
 
 _DIGITS = re.compile(r"^[0-9]+$")
+_VERSION = re.compile(rb"WARC/[0-9.]+\s*$")
 _WS = " \t\n\x0b\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
@@ -61,6 +64,16 @@ def _first_line(stream):
     return line
 
 
+def _next_header(stream):
+    """The next line that starts a record; empty if there is none."""
+    blank, whole = False, True
+    while line := stream.readline(CHUNK):
+        if blank and _VERSION.match(line):
+            return line
+        blank, whole = whole and line in (b"\r\n", b"\n"), line.endswith(b"\n")
+    return b""
+
+
 def _payload(stream, size):
     """Up to ``size`` bytes, without reserving room for a length that may be false."""
     parts = []
@@ -71,7 +84,7 @@ def _payload(stream, size):
 
 
 def frame_records(stream):
-    """Yield (header_lines, payload, error), up to a record whose end is unknown.
+    """Yield (header_lines, payload, error), up to a record that is cut short.
 
     The line behind a record is read first: where each record has a gzip
     member of its own, this checks the record's checksum.
@@ -85,7 +98,8 @@ def frame_records(stream):
         value = _content_length(lines)
         if value is None or not _DIGITS.match(value):
             yield lines, b"", "bad_length"
-            return
+            line = _next_header(stream)
+            continue
         payload = _payload(stream, int(value))
         if len(payload) < int(value):
             yield lines, payload, "short_payload"

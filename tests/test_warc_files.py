@@ -66,3 +66,12 @@ def test_records_of_one_member_and_false_lengths():
     assert [len(r[2]) for r in archive_records(io.BytesIO(gzip.compress(plain)))] == [0, 5, 3_000_000]
     long = member(["WARC/1.0"], b"abc", length=10 ** 30) + member(["WARC/1.0"], b"next")
     assert [(r[2][:4], r[3]) for r in archive_records(io.BytesIO(long))] == [(b"abc\r", "short_payload"), (b"next", None)]
+
+
+def test_records_behind_a_bad_length_in_one_member():
+    # Made-up archive for the test: one member holds all records, two of them without a usable length.
+    parts = [member(["WARC/1.0", f"Name: {i}"], b"a\r\nb%d" % i, length="x" if i in (1, 2) else None) for i in range(5)]
+    found = list(archive_records(io.BytesIO(gzip.compress(b"".join(map(gzip.decompress, parts))))))
+    assert [(no, lines[1], error) for no, lines, _, error in found] == [
+        (i, f"Name: {i}", "bad_length" if i in (1, 2) else None) for i in range(5)]
+    assert [payload for _, _, payload, _ in found] == [b"a\r\nb0", b"", b"", b"a\r\nb3", b"a\r\nb4"]
