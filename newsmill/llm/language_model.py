@@ -4,14 +4,15 @@ Training texts are read as bytes (A-Z lower-cased) with an end mark.  The model
 is a trie of contexts of up to five bytes and the bytes that followed them.  A
 byte is predicted from the longest context known; where that context never saw
 it, an escape leads to the next shorter one, with the bytes already ruled out
-excluded (escape estimate C: as many escapes as distinct successors, and those
-that were not kept).  A successor is kept in the trie if it holds at least one part in 2**20 of all
-training bytes, so no order has more than 2**20 entries however large the
-corpus is.
+excluded (escape estimate C: as many escapes as distinct successors).  The trie
+holds every context of the corpus.  It stays in buckets by the last two bytes
+of the context: all successors of a context, and all longer contexts that end
+in it, lie in one bucket, which therefore gives exact probabilities by itself.
 
 Beside it stands the plain baseline: every token's share of the training
-tokens.  Counts of common tokens travel with the job under the same bound; the
-rarer tokens are looked up by a shuffle of packed hashes.
+tokens.  What is common travels with the job, counts of tokens as well as
+probabilities of bytes after their contexts; everything rarer is looked up by a
+shuffle to its bucket.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from newsmill.sources.tables import read_table
 
 #: Longest context in bytes.
 ORDER = 5
-#: Smallest share of the training bytes (or tokens) that is kept in the model (or sent along).
+#: Orders below this one are small at any corpus size and go to every task.
+SHARED = 2
+#: Smallest share of the training bytes (or tokens) that is sent along.
 SHARE = 2.0 ** -20
 #: Never part of UTF-8: ends a text, and so also precedes the next.
 END = 0xFE
@@ -70,6 +73,8 @@ def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return hasher(block.data)(starts, ends), np.searchsorted(starts, block.bounds)
 
 
+#: Spreads grams over the high bits, one to one.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for the end token among word hashes.
 END_TOKEN = np.uint64(1)
 
@@ -109,9 +114,9 @@ class Tally:
 
 
 def _bucket(kind: int, keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Tokens are dealt out by hash; grams by their last three bytes, so that sums over longer contexts stay in one bucket."""
+    """Tokens are dealt out by hash; grams by the last two bytes of their context, so that whole contexts stay in one bucket."""
     if kind == GRAMS:
-        keys = (keys & _low(3)) * np.uint64(0x9E3779B97F4A7C15)
+        keys = (keys >> np.uint64(8) & _low(2)) * np.uint64(0x9E3779B97F4A7C15)
     return ((keys >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
 
 
@@ -163,7 +168,7 @@ def corpus_counts(texts: DataFrame, buckets: int, text: str = "text") -> DataFra
 
 
 class ContextModel:
-    """The pruned trie, as sorted arrays for each order."""
+    """The trie, or a bucket of it, as sorted arrays for each order."""
 
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
         """``levels``: for each order from 0 the packed (context, byte) pairs, sorted, and their counts."""
@@ -178,14 +183,10 @@ class ContextModel:
                 upper, upper_counts = levels[order - 1]
                 # what the shorter context counted for these same bytes
                 above = np.add.reduceat(upper_counts[np.searchsorted(upper, keys & _low(order))], first)
-                # how often the context occurred without one of its kept successors
+                # how often the context occurred without a successor
                 at = np.minimum(np.searchsorted(upper, context[first]), len(upper) - 1)
                 escapes = kinds + np.where(upper[at] == context[first], np.maximum(upper_counts[at] - total, 0), 0)
             self.levels.append((keys, counts, context[first], total, kinds, above, escapes))
-        self._forget()
-
-    def _forget(self):
-        self.known, self.value = Places(22), np.zeros(1 << 16, np.float32)
 
     def _log_probability(self, packed: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's last byte after the bytes before it."""
@@ -213,42 +214,32 @@ class ContextModel:
         out[open_] -= np.log10(np.maximum(256 - gone_kinds[open_], 1))
         return out
 
-    def score(self, block: Block) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        packed, bounds = grams(block)
-        keys = packed * np.uint64(0x9E3779B97F4A7C15)  # one to one, and spread over the high bits
-        if self.known.used > 3 << 19:
-            self._forget()
-        places = self.known.find(keys)
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            fresh, first = np.unique(keys[new], return_index=True)
-            n = self.known.used
-            if n + len(fresh) > len(self.value):
-                self.value = np.concatenate([self.value, np.zeros(n + len(fresh), np.float32)])
-            if n + len(fresh) > len(self.known.key) // 2:
-                return sums(self._log_probability(packed), bounds)
-            self.value[n:n + len(fresh)] = self._log_probability(packed[new[first]])
-            self.known.add(fresh)
-            places[new] = self.known.find(keys[new])
-        return sums(self.value[places].astype(float), bounds)
+
+def bucket_model(shared: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, counts: np.ndarray) -> ContextModel:
+    """The model of one bucket's grams; ``shared`` holds the lowest orders of the whole corpus."""
+    longer = []
+    for order in range(ORDER, SHARED - 1, -1):
+        keys, counts = merged(keys & _low(order + 1), counts)
+        longer.append((keys, counts))
+    return ContextModel([*shared, *reversed(longer)])
 
 
 class Corpus:
-    """What scoring needs: sizes, the counts of common tokens, and the context model's levels."""
+    """What scoring needs: sizes, the counts of common tokens, the context model's lowest orders, and the
+    log10 probabilities of common grams."""
 
     def __init__(self, counts: DataFrame):
         size = {r.kind: (r.total, r.kinds) for r in self._sizes(counts)}
         self.n_tokens, self.n_kinds = size.get(TOKENS, (0, 0))
         least = {k: max(1, SHARE * size.get(k, (0, 0))[0]) for k in (TOKENS, GRAMS)}
-        found = [Tally() for _ in range(ORDER + 2)]
-        for r in self._common(counts, least).toLocalIterator():
+        found = [Tally() for _ in range(SHARED + 1)]
+        for r in self._common(counts, least[TOKENS]).toLocalIterator():
             found[r.level].add(np.frombuffer(r.keys, np.uint64), np.frombuffer(r.counts, np.int64))
         self.common = found[-1].total()
-        self.levels = []
-        for tally in found[:-1]:
-            keys, number = tally.total()
-            self.levels.append((keys[number >= least[GRAMS]], number[number >= least[GRAMS]]))
+        self.levels = [tally.total() for tally in found[:-1]]
+        parts = [(np.frombuffer(r.keys, np.uint64), np.frombuffer(r.worth, float))
+                 for r in self._frequent(counts, self.levels, least[GRAMS]).toLocalIterator()]
+        self.frequent = tuple(np.concatenate(x) for x in zip((np.zeros(0, np.uint64), np.zeros(0)), *parts))
 
     @staticmethod
     def _sizes(counts):
@@ -265,7 +256,7 @@ class Corpus:
 
     @staticmethod
     def _common(counts, least):
-        """(level, keys, counts) of what reaches its least count; orders 0 and 1 are partial sums of at most 65,536 pairs."""
+        """(level, keys, counts) of the lowest orders, as partial sums of at most 65,536 pairs, and of tokens with the least count."""
 
         def common(batches):
             import pyarrow as pa
@@ -273,19 +264,31 @@ class Corpus:
             for b in batches:
                 for kind, keys, number in zip(*(b.column(c).to_pylist() for c in ("kind", "keys", "counts"))):
                     keys, number = np.frombuffer(keys, np.uint64), np.frombuffer(number, np.int64)
-                    levels = [(ORDER + 1, keys, number)]
+                    levels = [(SHARED, keys[number >= least], number[number >= least])]
                     if kind == GRAMS:
-                        levels = []
-                        for order in range(ORDER, -1, -1):
-                            keys, number = merged(keys & _low(order + 1), number)
-                            levels.append((order, keys, number))
+                        levels = [(order, *merged(keys & _low(order + 1), number)) for order in range(SHARED)]
                     for level, k, n in levels:
-                        kept = n >= (1 if level < 2 else least[kind])
-                        yield pa.RecordBatch.from_arrays([pa.array([level], pa.int32()), pa.array([k[kept].tobytes()], pa.binary()),
-                                                          pa.array([n[kept].tobytes()], pa.binary())], names=["level", "keys", "counts"])
+                        yield pa.RecordBatch.from_arrays([pa.array([level], pa.int32()), pa.array([k.tobytes()], pa.binary()),
+                                                          pa.array([n.tobytes()], pa.binary())], names=["level", "keys", "counts"])
 
         return counts.mapInArrow(common, "level int, keys binary, counts binary")
 
+    @staticmethod
+    def _frequent(counts, levels, least):
+        """(keys, worth) of the grams with the least count."""
+
+        def frequent(batches):
+            import pyarrow as pa
+
+            for b in batches:
+                for keys, number in zip(*(b.column(c).to_pylist() for c in ("keys", "counts"))):
+                    keys, number = np.frombuffer(keys, np.uint64), np.frombuffer(number, np.int64)
+                    kept = keys[number >= least]
+                    worth = bucket_model(levels, keys, number)._log_probability(kept)
+                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (kept, worth)], names=["keys", "worth"])
+
+        return counts.filter(F.col("kind") == GRAMS).select("keys", "counts").mapInArrow(frequent, "keys binary, worth binary")
+
 
 PARTS = "uid long, bucket int, doc_ids array<long>, a binary, b binary"
 
@@ -302,7 +305,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
     corpus = Corpus(counts)
     train_tokens = corpus.n_tokens
     below = np.log10(train_tokens + 0.5 * (corpus.n_kinds + 1))
-    shared = spark.sparkContext.broadcast((corpus.levels, *corpus.common))
+    shared = spark.sparkContext.broadcast((corpus.levels, *corpus.common, *corpus.frequent))
 
     def pack(rows):
         import pyarrow as pa
@@ -312,43 +315,59 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
                                           names=["uid", "bucket", "doc_ids", "a", "b"])
 
     def score(batches):
-        levels, common, numbers = shared.value
-        model, places = ContextModel(levels), Places(22)
+        _, common, numbers, frequent, chance = shared.value
+        places, likely = Places(22), Places(22)
         places.add(common)
+        likely.add(frequent * SPREAD)
         worth = np.log10(numbers + 0.5)
         uid = TaskContext.get().partitionId() << 32
+
+        def questions(kind, keys, bounds, rare):
+            """Rows that ask the buckets for rare keys; grams have the buckets behind those of the tokens."""
+            of_doc = np.searchsorted(bounds, rare, "right") - 1
+            bucket = _bucket(kind, keys[rare], buckets)
+            order = np.argsort(bucket, kind="stable")
+            at = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            return [(uid, kind * buckets + b, [], keys[rare[order[x:y]]].tobytes(), of_doc[order[x:y]].astype(np.uint32).tobytes())
+                    for b, (x, y) in enumerate(zip(at, at[1:])) if y > x]
+
         for block in blocks(batches, "text"):
             words, bounds = tokens(block)
+            packed, ends = grams(block)
+            place = likely.find(packed * SPREAD)
+            own = np.zeros(len(packed))
+            own[place >= 0] = chance[place[place >= 0]]
             found = places.find(words)
             known, end = found >= 0, places.find(np.array([END_TOKEN]))[0]
             base = sums(np.where(known, worth[found], 0.0), bounds) + (worth[end] if end >= 0 else np.log10(0.5))
-            out = np.column_stack([np.diff(bounds) + 1, sums(known, bounds) + (end >= 0), base, model.score(block)])
+            out = np.column_stack([np.diff(bounds) + 1, sums(known, bounds) + (end >= 0), base, sums(own, ends)])
             rows = [(uid, -1, block.rows.column("doc_id").to_pylist(), out.astype(float).tobytes(), b"")]
-            rare = np.flatnonzero(~known)
-            of_doc = np.searchsorted(bounds, rare, "right") - 1
-            bucket = _bucket(TOKENS, words[rare], buckets)
-            order = np.argsort(bucket, kind="stable")
-            at = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows += [(uid, b, [], words[rare[order[x:y]]].tobytes(), of_doc[order[x:y]].astype(np.uint32).tobytes())
-                     for b, (x, y) in enumerate(zip(at, at[1:])) if y > x]
+            rows += questions(TOKENS, words, bounds, np.flatnonzero(~known)) + questions(GRAMS, packed, ends, np.flatnonzero(place < 0))
             uid += 1
             yield pack(rows)
 
     def look_up(batches):
         """Rows come ordered by bucket, its counts first; answers are summed for each block."""
-        table, found, now = None, {}, None
+        levels, table, model, found, now = shared.value[0], None, None, {}, None
         for part in batches:
             for uid, bucket, a, b in zip(*(part.column(c).to_pylist() for c in ("uid", "bucket", "a", "b"))):
                 if uid < 0:
-                    table, now = (np.frombuffer(a, np.uint64), np.frombuffer(b, np.int64)), bucket
+                    table, now, model = (np.frombuffer(a, np.uint64), np.frombuffer(b, np.int64)), bucket, None
                     continue
-                words, of_doc = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint32)
-                count = np.zeros(len(words), np.int64)
-                if now == bucket and len(table[0]):
-                    at = np.minimum(np.searchsorted(table[0], words), len(table[0]) - 1)
-                    count = np.where(table[0][at] == words, table[1][at], 0)
+                if now != bucket:  # nothing was counted there
+                    table, now, model = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), bucket, None
+                keys, of_doc = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint32)
                 n = int(of_doc.max()) + 1
-                new = np.stack([np.bincount(of_doc, count > 0, n), np.bincount(of_doc, np.log10(count + 0.5), n)])
+                new = np.zeros((3, n))
+                if bucket >= buckets:
+                    model = model or bucket_model(levels, *table)
+                    new[2] = np.bincount(of_doc, model._log_probability(keys), n)
+                else:
+                    count = np.zeros(len(keys), np.int64)
+                    if len(table[0]):
+                        at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
+                        count = np.where(table[0][at] == keys, table[1][at], 0)
+                    new[:2] = np.bincount(of_doc, count > 0, n), np.bincount(of_doc, np.log10(count + 0.5), n)
                 old = found.get(uid)
                 if old is not None:
                     if old.shape[1] > n:
@@ -366,12 +385,13 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
         for part in batches:
             for uid, bucket, doc_ids, a in zip(*(part.column(c).to_pylist() for c in ("uid", "bucket", "doc_ids", "a"))):
                 if bucket == 0:
-                    more.setdefault(uid, []).append(np.frombuffer(a, float).reshape(2, -1))
+                    more.setdefault(uid, []).append(np.frombuffer(a, float).reshape(3, -1))
                     continue
                 n, known, base, own = np.frombuffer(a, float).reshape(-1, 4).T.copy()
                 for x in more.pop(uid, []):
                     known[:x.shape[1]] += x[0]
                     base[:x.shape[1]] += x[1]
+                    own[:x.shape[1]] += x[2]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": n.astype(np.int64), "n_known": known.astype(np.int64),
                     "train_tokens": np.full(len(n), train_tokens, np.int64), "base_score": base - n * below, "score": own})
@@ -379,11 +399,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
     docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(score, PARTS) \
         .withColumn("own", F.col("bucket") < 0).write.partitionBy("own").parquet(folder)
     parts = spark.read.schema(PARTS + ", own boolean").parquet(folder)
-    tables = counts.filter(F.col("kind") == TOKENS).select(
-        F.lit(-1).cast("long").alias("uid"), "bucket", F.array().cast("array<long>").alias("doc_ids"),
+    tables = counts.select(
+        F.lit(-1).cast("long").alias("uid"), (F.col("bucket") + F.col("kind") * buckets).alias("bucket"), F.array().cast("array<long>").alias("doc_ids"),
         F.col("keys").alias("a"), F.col("counts").alias("b"))
     asked = parts.filter(~F.col("own")).drop("own").unionByName(tables)
-    answers = asked.repartition(buckets, "bucket").sortWithinPartitions("bucket", "uid").mapInArrow(look_up, PARTS)
+    answers = asked.repartition(2 * buckets, "bucket").sortWithinPartitions("bucket", "uid").mapInArrow(look_up, PARTS)
     both = answers.unionByName(parts.filter("own").drop("own")).repartition("uid")
     return both.sortWithinPartitions("uid", F.desc("bucket")).mapInArrow(
         finish, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

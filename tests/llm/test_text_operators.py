@@ -187,6 +187,17 @@ def test_language_model_is_a_distribution(spark, odd):
     assert got[5].score / got[5].n_tokens > got[10].score / 3000
 
 
+def test_rare_contexts_count_like_common_ones(spark, odd, monkeypatch):
+    stored = fresh_dir(spark, "counts")
+    language_model.corpus_counts(spark.createDataFrame([(i, prose(i, 80), "") for i in range(40)], DOCS), 4).write.parquet(stored)
+    counts, scores = spark.read.parquet(stored), []
+    for share in (0, 0.001):
+        monkeypatch.setattr(language_model, "SHARE", share)
+        got = rows_by_id(language_model.score_texts(odd, counts, 4, fresh_dir(spark, "parts")))
+        scores.append([got[i].score for i in range(12)] + [got[i].base_score for i in range(12)])
+    assert np.allclose(*scores)
+
+
 def test_rules_come_before_the_url_model(spark):
     pages = spark.createDataFrame([(1, "http://A.Example.NET/en/x?q#f"), (2, "http://a.net/de"), (3, "x"), (4, None), (5, "http://b.org/fr/"),
                                    (6, "https://cheap-casino-pills.example/buy"), (7, "http://notnet/")], "page_id long, url string")
