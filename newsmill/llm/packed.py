@@ -162,7 +162,7 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Places:
-    """A hash table from 64-bit keys to the places 0, 1, 2, ... in which they were added."""
+    """A hash table from 64-bit keys to the places 0, 1, 2, ... in which they were added; it grows with need."""
 
     def __init__(self, bits: int):
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
@@ -183,6 +183,12 @@ class Places:
 
     def add(self, keys: np.ndarray) -> None:
         """Give new, distinct keys the next places, in order."""
+        if self.used + len(keys) > 3 * len(self.key) // 4:
+            taken = self.place >= 0
+            held = np.empty(self.used, np.uint64)
+            held[self.place[taken]] = self.key[taken]
+            keys = np.concatenate([held, keys])
+            self.__init__((4 * len(keys) // 3).bit_length())
         places = np.arange(self.used, self.used + len(keys), dtype=np.int32)
         at = (keys >> self.shift).astype(np.int64)
         rest = np.arange(len(keys))

@@ -52,6 +52,15 @@ def test_places_find_what_was_added():
     assert (table.find(keys + np.uint64(1)) == -1).all()
 
 
+def test_places_grow_with_need():
+    keys = np.unique(np.random.default_rng(2).integers(1, 1 << 63, 5000).astype(np.uint64))
+    table = Places(4)
+    for part in np.array_split(keys, 3):
+        table.add(part)
+    assert (table.find(keys) == np.arange(len(keys))).all()
+    assert (table.find(keys + np.uint64(1)) == -1).all()
+
+
 def test_ids_equal_the_library_and_decode_back(odd, none):
     from tokenizers import Tokenizer
 
