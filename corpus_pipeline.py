@@ -30,9 +30,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = near_dedup.near_duplicates(docs, fresh_dir(spark, "near-duplicates"))
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, also where rows share a doc_id or have none."""
+    folder = fresh_dir(spark, "near-duplicates")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")  # stored, so that keys stay the same
+    rows = spark.read.parquet(f"{folder}/rows")
+    groups = near_dedup.near_duplicates(rows, folder, doc_id="__row")
+    return rows.join(groups.filter(~F.col("kept")).select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -216,6 +216,15 @@ def test_rules_come_before_the_url_model(spark):
     assert got[6].verdict == "block" and (got[3].host, got[4].path) == ("", "")
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Rows delivered twice, and copies without an id."""
+    docs = spark.createDataFrame([(1, prose(1, 60), ""), (1, prose(1, 60), ""), (None, prose(2, 60), ""), (None, prose(2, 60), ""),
+                                  (3, prose(3, 60), "")], DOCS)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == sorted(prose(i, 60) for i in (1, 2, 3))
+
+
 def test_pipeline_keeps_the_columns_and_clean_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
