@@ -87,3 +87,10 @@ def declared_equals(value: Column, actual: Column) -> Column:
     """For an all-digit declared length: does it equal ``actual``?"""
     digits = _digits(value)
     return (F.length(digits) <= 18) & (digits.try_cast("bigint") == actual)
+
+
+def captured_at(header_lines: str = "header_lines") -> Column:
+    """The WARC-Date, such as 2025-03-09T20:26:56Z with or without a fraction;
+    null when it is absent or malformed."""
+    date = header_value("WARC-Date", header_lines)
+    return F.when(date.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"), F.try_to_timestamp(date))

@@ -9,7 +9,7 @@ same projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import needs_utf8_repair, repair_utf8
@@ -30,12 +30,13 @@ def warc_headers(records: DataFrame) -> DataFrame:
     return with_headers(records)
 
 
-def length_error():
+def length_error(size: Column | None = None):
     """'short_payload' when the all-digit Content-Length exceeds the payload
     (the archive was cut inside this record), 'bad_length' when it is
-    missing, not all digits or smaller, else null."""
+    missing, not all digits or smaller, else null.  ``size`` gives the
+    payload's bytes where the payload itself is not at hand."""
     cl = header_value("Content-Length")
-    size = F.octet_length("payload")
+    size = F.octet_length("payload") if size is None else size
     digits = declared_length_is_digits(cl)
     return (
         F.when(digits & declared_equals(cl, size), F.lit(None).cast("string"))
@@ -153,20 +154,21 @@ def record_outcomes(records: DataFrame) -> DataFrame:
     """Every record once, with what became of it: archive, record_no,
     record_id, kind ('page', 'reject' or 'other' for non-responses), url,
     reason (rejects only), html (decoded body, pages only) and cut_short
-    (the record declares more payload bytes than it holds, or the file
-    reader could not frame the archive past it).
+    (the record declares more payload bytes than it holds, or is a damaged
+    stretch of its file, which is a reject).
 
     One pass over the payloads yields pages, rejects and the per-record
     flags that archive counts and completeness are computed from.
     """
     flagged = with_http_body(records)
-    response = is_response()
-    cut = cut_short()
+    response, error = is_response(), length_error()
+    cut = F.coalesce(cut_short(), F.lit(False))
     if "error" in records.columns:
         # Records framed from files carry the reader's verdict.  A length that
         # is no number spoils its own record only; other errors lose content.
         cut = cut | (F.coalesce("error", F.lit("bad_length")) != "bad_length")
-    reason = F.when(response, F.coalesce(length_error(), F.col("body_error")))
+        response, error = response | F.col("header_lines").isNull(), F.coalesce("error", error)
+    reason = F.when(response, F.coalesce(error, F.col("body_error")))
     kind = F.when(~response, F.lit("other")).when(reason.isNull(), F.lit("page")).otherwise(F.lit("reject"))
     return flagged.select(
         "archive", "record_no", "record_id",

@@ -36,10 +36,11 @@ from newsmill.operators.markup import clean_html, clean_html_and_text
 from newsmill.operators.responses import record_outcomes, stats_from_outcomes
 from newsmill.operators.rules import DEFAULT_RULES, RuleSet, load_rule_set
 from newsmill.session import fresh_dir
+from newsmill.sinks.corpus import commit, store_outcomes
 from newsmill.sinks.wrc import export_files, wrc_record
 from newsmill.sources import manifest as Mf
+from newsmill.sources.members import archives_below, read_archives
 from newsmill.sources.tables import read_table
-from newsmill.sources.warc import read_warc_files
 
 DEFAULT_LISTING = "2025/03"
 
@@ -88,9 +89,10 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
     """Build one listing's cleaned corpus below ``root``, resumably.
 
     The record table is read once: one write stores every record of the
-    archives read, partitioned by year, month and archive.  Rows of kind
-    'page' are the corpus, 'reject' the quarantine, 'other' the rest; an
-    archive read again replaces all its rows of an earlier run.  Counts, completeness and
+    archives read, in a table for each kind that is partitioned by year, month
+    and archive.  Rows of kind 'page' are the corpus, 'reject' the quarantine,
+    'other' the rest; an archive read again replaces its rows, and what it no
+    longer has is left out by ``newsmill.sinks.corpus.committed``.  Counts, completeness and
     archive states come from the small columns of what was written; the
     ledger (``root``/ledger) is appended only after that write commits.
     Rerunning with the same root continues where the last run stopped and
@@ -117,11 +119,11 @@ def ingest_month(spark: SparkSession, manifest_lines: DataFrame, ledger_lines: D
         F.col("__clean.text").alias("text"),
         "kind", year.alias("year"), month.alias("month"), "archive",
     )
-    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "archive").parquet(f"{root}/records"))
+    store_outcomes(stored, root, run_id, ("year", "month"))
+    commit(to_read, root, run_id)
 
-    written = _read_or_empty(spark, f"{root}/records", stored.schema).filter(
-        (F.col("year") == year) & (F.col("month") == month)).join(to_read, "archive", "left_semi")
+    written = _read_or_empty(spark, f"{root}/records", stored.withColumn("run", F.lit(run_id)).schema).filter(
+        (F.col("year") == year) & (F.col("month") == month) & (F.col("run") == run_id))
     stats = stats_from_outcomes(written.select("archive", "kind", "cut_short"))
     states_path = f"{root}/outcomes/{run_id}"
     A.final_states(plan, stats.select("archive", "complete")).write.parquet(states_path)
@@ -176,7 +178,7 @@ def ingest_month_from_files(spark: SparkSession, listing_uri: str, listing: str,
     )
     fetch_log = probes.unionByName(failed)
     present = fetched.filter(F.col("status") != "failed").select(F.col("path").alias("archive"))
-    framed = read_warc_files(spark, stage_root, only=present)
+    framed = read_archives(archives_below(spark, stage_root).join(present, "archive", "left_semi"), log)
     records = framed.withColumn("record_id", F.xxhash64("archive", "record_no"))
     return ingest_month(spark, manifest, ledger, fetch_log, records, rules, listing, root)
 
