@@ -14,6 +14,7 @@ from newsmill.operators.responses import with_http_body
 from newsmill.operators.rules import DEFAULT_RULES, RuleSet, load_rule_set
 from newsmill.session import fresh_dir
 from newsmill.sinks import corpus
+from newsmill.sources import files
 from newsmill.sources.manifest import ledger_entries, output_name
 from newsmill.sources.members import fetch_payloads, index_archives, read_archives, remove_staged, stage_archives
 from newsmill.sources.tables import read_table
@@ -73,6 +74,29 @@ def ingest_staged(archives: DataFrame, root: str, rules: RuleSet = DEFAULT_RULES
     return counts
 
 
+def ingest_arrivals(spark: SparkSession, arrivals: str, root: str, rules: RuleSet = DEFAULT_RULES, files_per_trigger: int = 64) -> None:
+    """Ingest the archive files that have arrived below the folder ``arrivals`` since the last call, then stop.
+
+    Progress is kept in ``root``/checkpoint.  A group of files that was stopped
+    halfway is ingested again as a whole: its finished archives are in the
+    ledger and the rows of the others are replaced.  An archive is named by its
+    path below ``arrivals``.  After each group its counts of pages, rejects and
+    page bytes are in ``root``/progress.
+    """
+    arrived = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary") \
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.warc.gz").option("maxFilesPerTrigger", files_per_trigger) \
+        .load(arrivals).select("path", F.col("length").alias("size"))
+    name = F.udf(lambda path: files.relative_to(arrivals, path))
+
+    def ingest(batch: DataFrame, number: int) -> None:
+        counts = ingest_files(batch.withColumn("archive", name("path")), root, rules)
+        batch.sparkSession.createDataFrame([counts], "pages long, rejects long, page_bytes long") \
+            .write.mode("overwrite").parquet(f"{root}/progress/batch={number}")
+
+    run = arrived.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    run.awaitTermination()
+
+
 def corpus_pages(spark: SparkSession, root: str) -> DataFrame:
     """The pages of an ingested corpus: archive, record_no, url, html."""
     return corpus.committed(spark, root, "page", PAGE).select("archive", "record_no", "url", "html")
@@ -127,3 +151,11 @@ def site_pages(spark: SparkSession, folder: str, sites: tuple[str, ...] = ("www.
     """The pages of chosen sites and months; archives of other months are never opened."""
     work = fresh_dir(spark, "site-pages")
     return pages_of_sites(index_archives(_staged(spark, folder, work, months), work), list(sites))
+
+
+def stream_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the archive files as a stream, a few at a time, and return the pages of the corpus."""
+    root = fresh_dir(spark, "archive-stream")
+    stage_archives(read_table(spark, folder, "archive_files").select("archive", "content"), f"{root}/arrived", F.col("archive"))
+    ingest_arrivals(spark, f"{root}/arrived/archives", root, load_rule_set(read_table(spark, folder, "cleaning_rules"), "default"), 2)
+    return corpus_pages(spark, root)

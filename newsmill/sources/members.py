@@ -126,17 +126,18 @@ def archives_below(spark: SparkSession, folder: str, glob: str = "*.warc.gz") ->
     return listed.select(name("path").alias("archive"), "path", F.col("length").alias("size"))
 
 
-def stage_archives(archives: DataFrame, folder: str) -> DataFrame:
+def stage_archives(archives: DataFrame, folder: str, name: Column | None = None) -> DataFrame:
     """Store archives kept in a table (archive, content) as files: (archive, path, size).
 
-    Files are named by a digest of the archive's name and appear under their
-    name only when they are whole, so a repeated task does no harm.
+    Files lie in ``folder``/archives, under ``name`` (default: a digest of the
+    archive's name).  They appear there only when they are whole, so a repeated
+    task does no harm.
     """
     def write(batches):
         for rows in batches:
             done = []
             for archive, name, content in zip(rows["archive"], rows["name"], rows["content"]):
-                path = files.join(folder, "archives", f"{name}.warc.gz")
+                path = files.join(folder, "archives", name)
                 passing = f"{path}.{id(content):x}.part"
                 with files.open_output(passing) as out:
                     out.write(content)
@@ -144,7 +145,8 @@ def stage_archives(archives: DataFrame, folder: str) -> DataFrame:
                 done.append((archive, path, len(content)))
             yield pd.DataFrame(done, columns=["archive", "path", "size"])
 
-    archives.select("archive", F.sha2("archive", 256).alias("name"), "content") \
+    name = F.concat(F.sha2("archive", 256), F.lit(".warc.gz")) if name is None else name
+    archives.select("archive", name.alias("name"), "content") \
         .mapInPandas(write, "archive string, path string, size long").write.parquet(f"{folder}/staged")
     return archives.sparkSession.read.parquet(f"{folder}/staged")
 
