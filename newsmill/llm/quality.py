@@ -40,13 +40,14 @@ def passages(block: Block) -> tuple[np.ndarray, np.ndarray]:
     of_text = np.repeat(np.arange(len(block)), lengths)
     of_byte = bounds[of_text] + (np.arange(len(block.data)) - block.bounds[of_text]) // PASSAGE
     kind = KIND[block.data]
-    follow = np.bincount(of_byte[1:] * N_KINDS ** 2 + kind[:-1] * N_KINDS + kind[1:], minlength=count * N_KINDS ** 2)
+    same = np.flatnonzero(of_text[1:] == of_text[:-1])  # a pair lies within one text
+    follow = np.bincount(of_byte[same + 1] * N_KINDS ** 2 + kind[same] * N_KINDS + kind[same + 1], minlength=count * N_KINDS ** 2)
     follow = follow[:count * N_KINDS ** 2].reshape(count, -1)
     starts, ends = spans(block.data, block.bounds, byte_class(BLANKS, False))
     words = hasher(block.data)(starts, ends)
     at = of_byte[starts]
     size = np.bincount(at, minlength=count)
-    repeats = np.bincount(at[1:][words[1:] == words[:-1]], minlength=count)
+    repeats = np.bincount(at[1:][(words[1:] == words[:-1]) & (of_text[starts[1:]] == of_text[starts[:-1]])], minlength=count)
     spread = np.bincount(at, ends - starts, minlength=count)
     size1 = np.maximum(size, 1)
     total = np.maximum(follow.sum(axis=1, keepdims=True), 1)
@@ -122,7 +123,7 @@ def fit_quality(labelled: DataFrame) -> AttentionModel:
                 "label": block.rows.column("label"),
                 "x": [x[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]})
 
-    rows = labelled.mapInArrow(encode, "label double, x binary").collect()
+    rows = sorted(labelled.mapInArrow(encode, "label double, x binary").collect(), key=lambda r: (r.x, r.label))  # however they arrive
     x = [np.frombuffer(r.x, np.float32).reshape(-1, WIDTH) for r in rows]
     bounds = np.concatenate([[0], np.cumsum([len(p) for p in x])]).astype(np.int64)
     return AttentionModel().fit(np.concatenate(x) if x else np.zeros((0, WIDTH), np.float32), bounds,
