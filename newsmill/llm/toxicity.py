@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,11 @@ class Lexicon:
         for i, text in enumerate(texts):
             found = list(automaton.iter(text))
             if found:
-                spared = [(end - size, end) for end, (size, _, spare) in found if spare]
-                weight = sum(w for end, (size, w, _) in found if w and not any(a <= end - size and end <= b for a, b in spared))
+                weight, begun = 0.0, math.inf  # from the last end to the first; the earliest start of exceptions that end no sooner
+                for end, own in groupby(reversed(found), key=lambda hit: hit[0]):
+                    own = [hit for _, hit in own]
+                    begun = min([begun, *(end - size for size, _, spare in own if spare)])
+                    weight += sum(w for size, w, _ in own if w and end - size < begun)
                 out[i] = math.log1p(weight), math.log1p(100 * weight / len(text))
         return out
 
