@@ -189,7 +189,8 @@ def read_token_files(catalogue: DataFrame) -> DataFrame:
                     "n_tokens": np.diff(held.bounds),
                     "ids_crc32": pa.array([zlib.crc32(raw[a:b]) for a, b in zip(at, at[1:])], pa.int64())})
 
-    spread = catalogue.select("file", "start").repartition("file")
+    listed = catalogue.select("file", "start")
+    spread = listed.repartition(max(1, listed.count()), "file")  # a given number of tasks stays as it is, however small the list
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
