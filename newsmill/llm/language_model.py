@@ -316,10 +316,10 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
 
     def score(batches):
         _, common, numbers, frequent, chance = shared.value
-        places, likely = Places(22), Places(22)
+        places, likely = Places(10), Places(10)  # they grow with what they hold
         places.add(common)
         likely.add(frequent * SPREAD)
-        worth = np.log10(numbers + 0.5)
+        worth = np.append(np.log10(numbers + 0.5), 0)  # the last one stands for words that are not common
         uid = TaskContext.get().partitionId() << 32
 
         def questions(kind, keys, bounds, rare):
@@ -347,35 +347,31 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
             yield pack(rows)
 
     def look_up(batches):
-        """Rows come ordered by bucket, its counts first; answers are summed for each block."""
-        levels, table, model, found, now = shared.value[0], None, None, {}, None
+        """Rows come ordered by bucket, its counts first.  Each question is answered at once, with sums for
+        the documents it names and no others."""
+        levels, table, model, now = shared.value[0], None, None, None
         for part in batches:
+            answers = []
             for uid, bucket, a, b in zip(*(part.column(c).to_pylist() for c in ("uid", "bucket", "a", "b"))):
+                if uid < 0 or now != bucket:  # without a row of counts nothing was counted there
+                    table, now, model = (np.frombuffer(a if uid < 0 else b"", np.uint64), np.frombuffer(b if uid < 0 else b"", np.int64)), bucket, None
                 if uid < 0:
-                    table, now, model = (np.frombuffer(a, np.uint64), np.frombuffer(b, np.int64)), bucket, None
                     continue
-                if now != bucket:  # nothing was counted there
-                    table, now, model = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), bucket, None
                 keys, of_doc = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint32)
-                n = int(of_doc.max()) + 1
-                new = np.zeros((3, n))
+                first = np.flatnonzero(np.concatenate([[True], of_doc[1:] != of_doc[:-1]]))
                 if bucket >= buckets:
                     model = model or bucket_model(levels, *table)
-                    new[2] = np.bincount(of_doc, model._log_probability(keys), n)
+                    values = [model._log_probability(keys)]
                 else:
                     count = np.zeros(len(keys), np.int64)
                     if len(table[0]):
                         at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
                         count = np.where(table[0][at] == keys, table[1][at], 0)
-                    new[:2] = np.bincount(of_doc, count > 0, n), np.bincount(of_doc, np.log10(count + 0.5), n)
-                old = found.get(uid)
-                if old is not None:
-                    if old.shape[1] > n:
-                        old, new = new, old
-                    new[:, :old.shape[1]] += old
-                found[uid] = new
-        for uid, x in found.items():
-            yield pack([(uid, 0, [], x.tobytes(), b"")])
+                    values = [count > 0, np.log10(count + 0.5)]
+                summed = np.stack([np.add.reduceat(v.astype(float), first) for v in values])
+                answers.append((uid, len(values), [], of_doc[first].tobytes(), summed.tobytes()))
+            if answers:
+                yield pack(answers)
 
     def finish(batches):
         """A block's answers come before its own row."""
@@ -383,15 +379,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
 
         more = {}
         for part in batches:
-            for uid, bucket, doc_ids, a in zip(*(part.column(c).to_pylist() for c in ("uid", "bucket", "doc_ids", "a"))):
-                if bucket == 0:
-                    more.setdefault(uid, []).append(np.frombuffer(a, float).reshape(3, -1))
+            for uid, values, doc_ids, a, b in zip(*(part.column(c).to_pylist() for c in ("uid", "bucket", "doc_ids", "a", "b"))):
+                if values > 0:
+                    more.setdefault(uid, []).append((np.frombuffer(a, np.uint32), np.frombuffer(b, float).reshape(values, -1)))
                     continue
                 n, known, base, own = np.frombuffer(a, float).reshape(-1, 4).T.copy()
-                for x in more.pop(uid, []):
-                    known[:x.shape[1]] += x[0]
-                    base[:x.shape[1]] += x[1]
-                    own[:x.shape[1]] += x[2]
+                for at, x in more.pop(uid, []):
+                    for total, part_sum in zip((known, base) if len(x) == 2 else (own,), x):
+                        total[at] += part_sum
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": n.astype(np.int64), "n_known": known.astype(np.int64),
                     "train_tokens": np.full(len(n), train_tokens, np.int64), "base_score": base - n * below, "score": own})
