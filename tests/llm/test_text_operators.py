@@ -6,6 +6,8 @@ import itertools
 import os
 import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -162,6 +164,75 @@ def test_copies_go_wherever_they_start_and_end(spark):
     assert [got[i].removed for i in range(7)] == [0, 55, 0, 55, 0, 25, 0]
 
 
+def test_only_what_stood_together_before_goes(spark):
+    """Words are numbers, so a text is a list of ranges; every deleted word must lie in 25 words that some earlier text holds in a row."""
+    quotes = [[(1, 20)], [(11, 30)], [(1, 30)]]  # the third repeats no 25 words of either
+    pick = random.Random(11)
+    for _ in range(150):
+        starts = [(pick.randrange(300, 900), pick.choice([8, 20, 26, 40, 60, 120])) for _ in range(pick.randint(1, 4))]
+        quotes.append([(a, a + n) for a, n in starts])
+    texts = [[w for a, b in own for w in range(a, b + 1)] for own in quotes]
+    found = rows_by_id(line_dedup.drop_repeated_lines(spark.createDataFrame([(i, " ".join(f"w{w}" for w in t), "x") for i, t in enumerate(texts)], DOCS)))
+    assert found[2].removed == 0
+    seen, long, due, done = set(), set(), 0, 0
+    for i, words in enumerate(texts):
+        repeated, must = set(), set()
+        for at in range(len(words) - 24):
+            if tuple(words[at:at + 25]) in seen:
+                repeated.update(range(at, at + 25))
+            if tuple(words[at:at + 50]) in long:
+                must.update(range(at, at + 50))
+        within = {tuple(words[at:at + 25]) for at in range(len(words) - 24)}
+        left = [int(w[1:]) for w in found[i].text.split()]
+        assert found[i].removed == len(words) - len(left)
+        if len(set(words)) == len(words):
+            gone = {at for at, w in enumerate(words) if w not in set(left)}
+            assert gone <= repeated
+            due, done = due + len(must), done + len(must & gone)
+        seen |= within
+        long |= {tuple(words[at:at + 50]) for at in range(len(words) - 49)}
+    # Where a fingerprint first stood in a still shorter quote, a few words between two runs may stay.
+    assert due > 2000 and done > 0.99 * due
+
+
+def test_a_score_depends_on_its_own_text_alone(spark, odd):
+    docs = odd.union(spark.createDataFrame([(100 + i, prose(i, 5 + i) + " again again", "x") for i in range(60)], DOCS))
+    model = quality.fit_quality(docs.selectExpr("text", "double(doc_id % 2) label").filter("text is not null"))
+    together = rows_by_id(quality.score_quality(docs.coalesce(1).orderBy(F.desc("doc_id")), model, keep=["doc_id"]))
+    apart = rows_by_id(quality.score_quality(docs.repartition(40, "doc_id"), model, keep=["doc_id"]))
+    assert together.keys() == apart.keys()
+    assert max(abs(together[i].score - apart[i].score) for i in apart) < 1e-5
+
+
+def test_exceptions_take_no_longer_for_many_hits():
+    lexicon = toxicity.Lexicon({" bad": 2.0, " worse ": 3.0}, {" not bad ", " bad "})
+    automaton, pick = lexicon.automaton(), random.Random(2)
+    for _ in range(200):
+        text = " " + " ".join(pick.choices(["bad", "not", "badly", "worse", "so"], k=12)) + " "
+        found = list(automaton.iter(text))
+        spared = [(end - size, end) for end, (size, _, spare) in found if spare]
+        weight = sum(w for end, (size, w, _) in found if w and not any(a <= end - size and end <= b for a, b in spared))
+        assert lexicon.features([text], automaton)[0, 0] == pytest.approx(np.log1p(weight))
+    began = time.time()
+    lexicon.features([" not bad worse" * 50_000 + " "], automaton)
+    assert time.time() - began < 5
+
+
+def test_the_word_baseline_equals_brute_force(spark, odd, none):
+    docs = odd.select("doc_id", "text").union(spark.createDataFrame([(50, "One two two  THREE"), (51, "three two")], "doc_id long, text string"))
+    words = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
+    for training in (docs.filter("doc_id % 2 = 0"), docs.limit(0)):
+        counts = language_model.corpus_counts(training, 16).persist()
+        found = rows_by_id(language_model.score_texts(docs, counts, 16, fresh_dir(spark, "scores")))
+        known = Counter(w for r in training.collect() for w in words(r.text))
+        total = sum(known.values())
+        for row in docs.collect():
+            own, got = words(row.text), found[row.doc_id]
+            assert (got.n_tokens, got.n_known, got.train_tokens) == (len(own), sum(w in known for w in own), total)
+            assert got.base_score == pytest.approx(sum(np.log10((known[w] + 0.5) / (total + 0.5 * (len(known) + 1))) for w in own))
+    assert language_model.score_texts(none, counts, 16, fresh_dir(spark, "scores")).count() == 0
+
+
 def test_labels_are_learned(spark, odd, none):
     """Insults here are placeholders made up for the test."""
     good = [(i, prose(i, 50), 0.0) for i in range(120)]
