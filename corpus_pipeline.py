@@ -6,6 +6,9 @@ most the stage that is running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +20,35 @@ from newsmill.sources.tables import read_table
 TOXIC = 0.3
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Hide all columns but doc_id and text from a stage, so that none of them meets a name the stage works with."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        hidden = {c: f"_column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+        return stage(spark, docs.withColumnsRenamed(hidden), sf_dir).withColumnsRenamed({h: c for c, h in hidden.items()})
+
+    return run
+
+
+@keeping_columns
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject toxic documents; the lexicon is learned from the folder's labelled documents."""
     lexicon = toxicity.corpus_lexicon(spark, sf_dir, read_table(spark, sf_dir, "documents"))
     return toxicity.score_toxicity(docs, lexicon).filter(F.col("score") < TOXIC).select(*docs.columns)
 
 
+@keeping_columns
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of passages; a document of which nothing is left goes."""
     shorter = line_dedup.drop_repeated_lines(docs)
     return shorter.filter((F.col("removed") == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 
+@keeping_columns
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, also where rows share a doc_id or have none."""
     folder = fresh_dir(spark, "near-duplicates")
@@ -38,13 +58,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return rows.join(groups.filter(~F.col("kept")).select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(*docs.columns)
 
 
+@keeping_columns
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts; every document stays."""
     return decontamination.drop_phrases(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Add the token ids of each text as ``ids``; an input column of that name gives way."""
     return bpe.encode_texts(docs, bpe.read_vocabulary())
 
 
