@@ -1,14 +1,14 @@
 """Repeated passages: later copies of a run of words are deleted.
 
-The hashes of a text's words are winnowed: of each ``window`` neighbouring ones
-the smallest is chosen, and the ``gram`` words from there on become a
-fingerprint.  Two copies of a passage of ``least_words`` words therefore have a
-fingerprint in common, wherever they start and end and whatever surrounds them.
-Each fingerprint is matched with its first occurrence.  Neighbouring
-fingerprints of a passage touch, so matches that touch and lead to one stretch
-of one earlier text are joined to a run, and each run is extended word by word
-to either side as far as the texts agree.  A run of enough words, all of which
-have thus stood together before, is deleted from the later text.
+Every run of ``gram`` words is hashed and the hashes are winnowed: of each
+``window`` neighbouring ones the smallest becomes a fingerprint.  Two copies of
+a passage of ``least_words`` words therefore have a fingerprint in common,
+wherever they start and end and whatever surrounds them.  Each fingerprint is
+matched with its first occurrence.  Neighbouring fingerprints of a passage
+touch, so matches that touch and lead to one stretch of one earlier text are
+joined to a run, and each run is extended word by word to either side as far as
+the texts agree.  A run of enough words, all of which have thus stood together
+before, is deleted from the later text.
 """
 
 from __future__ import annotations
@@ -63,11 +63,10 @@ def widths(least_words: int) -> tuple[int, int]:
 def fingerprints(texts: DataFrame, gram: int, window: int) -> DataFrame:
     """(uid, rank, print, position) of each selected run of words in ``texts`` (uid, rank, text)."""
     low = (1 << 31) - 1  # the order is that of the upper bits; the lower ones hold the position
-    placed = lambda h: F.transform(F.slice(h, F.lit(1), F.greatest(F.size(h) - gram + 1, F.lit(0))), lambda x, i: x.bitwiseOR(F.lit(low)) - low + i)
-    chosen = once(hashes(F.col("text")), lambda h: F.transform(
-        F.array_distinct(joined(placed(h), window, F.least)),
-        lambda x: once(x.bitwiseAND(F.lit(low)).cast("int"), lambda i: F.struct(
-            F.xxhash64(F.slice(h, i + 1, F.lit(gram))).alias("print"), i.alias("position")))))
+    placed = lambda g: F.transform(g, lambda x, i: x.bitwiseOR(F.lit(low)) - low + i)
+    chosen = once(joined(hashes(F.col("text")), gram, F.xxhash64), lambda g: F.transform(
+        F.array_distinct(joined(placed(g), window, F.least)),
+        lambda x: once(x.bitwiseAND(F.lit(low)).cast("int"), lambda i: F.struct(F.get(g, i).alias("print"), i.alias("position")))))
     return texts.select("uid", "rank", F.inline(chosen))
 
 
@@ -124,10 +123,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     The copy that stays is that of the smallest doc_id (null ids first).  No word
     goes unless ``least_words`` in a row around it stood in one text before;
     where a passage was quoted in parts earlier, a few words between the parts
-    may stay.  Rows
-    equal in id and text are one document to this operator: all or none of
-    them lose a passage.  Null texts stay null.  An input column named
-    ``removed`` is replaced.
+    may stay.  Rows equal in id and text are one document to this operator: all
+    or none of them lose a passage.  Null texts stay null.  An input column
+    named ``removed`` is replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "removed"]
     named = docs.select(*columns, F.xxhash64(doc_id, text).alias("uid"))
