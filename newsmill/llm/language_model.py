@@ -33,6 +33,8 @@ ORDER = 5
 SHARED = 2
 #: Smallest share of the training bytes (or tokens) that is sent along.
 SHARE = 2.0 ** -20
+#: Bytes of text handled at once, and grams held before they are counted; both bound a task's memory.
+SCORED, HELD = 1 << 19, 2 << 20
 #: Never part of UTF-8: ends a text, and so also precedes the next.
 END = 0xFE
 TOKENS, GRAMS = 0, 1
@@ -140,12 +142,12 @@ def corpus_counts(texts: DataFrame, buckets: int, text: str = "text") -> DataFra
 
     def count(batches):
         found, held = (Tally(), Tally()), []
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, SCORED):
             words, _ = tokens(block)
             codes, unique, _ = distinct(words)
             found[TOKENS].add(np.append(unique, END_TOKEN), np.append(np.bincount(codes, minlength=len(unique)), len(block)))
             held.append(grams(block)[0])
-            if sum(map(len, held)) > 6 << 20:
+            if sum(map(len, held)) > HELD:
                 found[GRAMS].add(*counted(np.concatenate(held)))
                 held = []
         if held:
@@ -331,7 +333,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, buckets: int, folder: str, d
             return [(uid, kind * buckets + b, [], keys[rare[order[x:y]]].tobytes(), of_doc[order[x:y]].astype(np.uint32).tobytes())
                     for b, (x, y) in enumerate(zip(at, at[1:])) if y > x]
 
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", SCORED):
             words, bounds = tokens(block)
             packed, ends = grams(block)
             place = likely.find(packed * SPREAD)
