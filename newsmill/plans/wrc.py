@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.session import fresh_dir
+from newsmill.sinks.even import export_even_files as even_files
 from newsmill.sinks.wrc import export_files, record_positions, wrc_record
 from newsmill.sources.tables import read_table
-from newsmill.sources.wrc import read_wrc, read_wrc_files
+from newsmill.sources.wrc import read_wrc, read_wrc_files, with_size_check
 
 
 def export_wrc_files(pages: DataFrame, out_dir: str) -> DataFrame:
@@ -32,6 +33,13 @@ def write_wrc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def export_even_files(spark: SparkSession, folder: str, file_bytes: int = 1_000_000) -> DataFrame:
+    """Export the good WRC records as files of about equal size, and say where each record lies."""
+    good = with_size_check(read_table(spark, folder, "wrc_records")).filter("reason is null")
+    return even_files(good, ["wrc_file", "record_no", "wrc_record_id"], fresh_dir(spark, "even-export"), file_bytes) \
+        .select("wrc_record_id", "file_no", "start", "bytes")
+
+
 def wrc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the good WRC records as gzip WRC files, then read the files back
     framing each record by its size line.
