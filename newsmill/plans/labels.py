@@ -18,11 +18,13 @@ from newsmill.operators.responses import split_rejects
 from newsmill.plans.markup import non_blank_text
 from newsmill.plans.text import non_empty_text, with_prompts
 from newsmill.session import fresh_dir
+from newsmill.sinks.corpus import read_or_empty, write_with_rejects
 from newsmill.sinks.wrc import wrc_record
 from newsmill.sources.tables import read_table
-from newsmill.sources.wrc import read_wrc as _read_wrc, wrc_rejects as _wrc_rejects
+from newsmill.sources.wrc import read_wrc as _read_wrc, with_size_check, wrc_rejects as _wrc_rejects
 
 KEY = ["wrc_file", "record_no"]
+REPLY = "reply_id long, wrc_file string, record_no long, batch_no long, replied_at timestamp, answer string, error string"
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -122,8 +124,9 @@ def read_wrc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wrc_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """WRC records whose size line is bad or disagrees with the html."""
-    return _wrc_rejects(read_table(spark, folder, "wrc_records"))
+    """WRC records whose size line is bad or disagrees with the html, stored beside the good ones."""
+    checked = with_size_check(read_table(spark, folder, "wrc_records")).select(*KEY, "url", "size", "size_line", "html", "reason")
+    return write_with_rejects(checked, fresh_dir(spark, "wrc-records")).select(*KEY, "url", "size_line", "reason")
 
 
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,14 +218,17 @@ def retry_failed_labels(spark: SparkSession, folder: str, make_predict_fn, batch
 
     New replies are appended to a reply log (``log_dir``, a fresh folder by
     default) with a later replied_at and new reply ids, so the latest reply
-    per record is the retry.  Returns wrc_file, record_no, label, error.
+    per record is the retry.  What an earlier call wrote to the log counts as
+    well, so only records that are still failed are sent.  Returns wrc_file,
+    record_no, label, error of the records sent.
     """
-    replies = _replies(spark, folder)
+    log_dir = log_dir or fresh_dir(spark, "replies")
+    given = _replies(spark, folder).select(*REPLY.split(" ")[::2])
+    replies = given.unionByName(read_or_empty(spark, log_dir, REPLY))
     failed = guard_batches(latest_replies(replies)).select(*KEY)
     todo = non_empty_text(_good(spark, folder).join(failed, KEY, "left_semi"))
     asked = classify(with_prompts(todo), make_predict_fn, batch_size)
     base_id = replies.agg(F.max("reply_id")).first()[0] or 0
-    log_dir = log_dir or fresh_dir(spark, "replies")
     (asked.select(
         (F.lit(base_id + 1) + F.monotonically_increasing_id()).alias("reply_id"), *KEY,
         F.col("batch").alias("batch_no"), F.current_timestamp().alias("replied_at"), "answer", "error",

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from newsmill import sql_parts as _sql
 from newsmill.operators import responses as R
+from newsmill.session import fresh_dir
+from newsmill.sinks.corpus import write_with_rejects
 from newsmill.sources.tables import read_table
 
 
@@ -67,8 +69,10 @@ def response_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses that cannot become pages, with the reason."""
-    return R.split_rejects(_records(spark, folder))
+    """Responses that cannot become pages, with the reason, stored beside the pages."""
+    columns = ["record_id", "archive", "record_no", "url", "reason"]
+    outcomes = R.classified_responses(_records(spark, folder)).select(*columns, "html")
+    return write_with_rejects(outcomes, fresh_dir(spark, "responses")).select(*columns)
 
 
 def archive_stats(spark: SparkSession, folder: str) -> DataFrame:

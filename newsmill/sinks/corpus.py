@@ -62,3 +62,11 @@ def append_ledger(finished: DataFrame, root: str) -> None:
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{root}/ledger", LEDGER)
+
+
+def write_with_rejects(rows: DataFrame, folder: str) -> DataFrame:
+    """Store rows in one write, those with a ``reason`` as rejects beside the good ones, and return the rejects."""
+    kind = F.when(F.col("reason").isNull(), "good").otherwise("reject")
+    rows.withColumn("kind", kind).write.partitionBy("kind").parquet(folder)
+    schema = rows.schema.add("kind", "string")
+    return rows.sparkSession.read.schema(schema).parquet(folder).filter("kind = 'reject'").drop("kind")

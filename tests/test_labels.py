@@ -1,10 +1,12 @@
 """Prompts, batched model calls, label parsing and the reply log."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from newsmill.functions.prompts import PROMPT_HEAD, PROMPT_TAIL, build_prompt, parse_label
 from newsmill.operators.classify import classify
 from newsmill.plans.labels import guard_batches, head_records, latest_replies, parse_labels
@@ -124,3 +126,14 @@ def test_validate_keeps_failed_batches_with_null_labels(spark):
     assert failed and all(r.label is None for r in failed)
     assert all(r.label == "article" for r in got if r.error is None)
     assert len({(r.wrc_file, r.record_no) for r in got}) == len(got)
+
+
+def test_retries_are_not_sent_twice(spark, scratch_dir):
+    from newsmill.plans.labels import retry_failed_labels
+
+    log = os.path.join(scratch_dir, "log")
+    answering = lambda: lambda prompts: [p + "article" for p in prompts]
+    first = retry_failed_labels(spark, data_dir("sf0.01"), answering, log_dir=log).collect()
+    again = retry_failed_labels(spark, data_dir("sf0.01"), answering, log_dir=log).collect()
+    ids = [r.reply_id for r in spark.read.parquet(log).collect()]
+    assert len(first) == len(ids) == len(set(ids)) > 0 and again == []
