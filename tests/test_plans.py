@@ -60,3 +60,13 @@ def test_counts_aggregate_before_the_shuffle(spark):
 
     plan = plan_of(warc.host_stats(spark, data_dir("sf0.01")))
     assert "partial_count" in plan
+
+
+def test_names_of_all_pages_are_not_copied_to_every_machine(spark, scratch_dir):
+    from newsmill.plans.rule_impact import touched_pages
+
+    pages = spark.createDataFrame([(1, "<p class=a>x</p>"), (2, "<div>y</div>")], "record_id long, html string")
+    rules = spark.createDataFrame([("tags", "p")], "rule_kind string, pattern string")
+    counted = touched_pages(pages, rules, f"{scratch_dir}/rule-impact")
+    assert "SortMergeJoin [name_kind" in plan_of(counted)
+    assert [(r.pattern, r.pages) for r in counted.collect()] == [("p", 1)]
