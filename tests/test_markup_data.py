@@ -98,3 +98,19 @@ def test_decorated_pages(spark):
         text = page_text(row.html)
         assert ">s<" not in row.html and "promo" not in row.html and "sponsor" not in row.html
         assert not text.startswith("sp")
+
+
+def test_results_of_a_batch_are_not_held_as_python_text():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from newsmill.operators.markup import _page_by_page
+
+    pages = pa.array(["<p>" + "x" * 100_000, None] * 300)
+    tracemalloc.start()
+    done = _page_by_page(pages, lambda html: html + "</p>", pa.string())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert done.null_count == 300 and done[598].as_py() == pages[598].as_py() + "</p>"
+    assert peak < 5_000_000  # of 30 million characters
