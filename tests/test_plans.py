@@ -70,3 +70,10 @@ def test_names_of_all_pages_are_not_copied_to_every_machine(spark, scratch_dir):
     counted = touched_pages(pages, rules, f"{scratch_dir}/rule-impact")
     assert "SortMergeJoin [name_kind" in plan_of(counted)
     assert [(r.pattern, r.pages) for r in counted.collect()] == [("p", 1)]
+
+
+def test_token_ids_do_not_become_python_numbers(spark, scratch_dir):
+    from newsmill.plans.token_shards import read_shards
+
+    catalogue = spark.createDataFrame([(1, 2, 0)], "doc_id long, n long, before long")
+    assert "MapInArrow" in plan_of(read_shards(catalogue, scratch_dir))
