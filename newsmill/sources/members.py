@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -31,9 +32,9 @@ from newsmill.operators.responses import length_error
 from newsmill.sources import files
 
 #: Bytes of an archive that one task searches for records, or fetches payloads from.
-PART_BYTES = 64 << 20
+PART_BYTES = 8 << 20
 #: Bytes read or unpacked at once, and bytes of payloads handed on together.
-STEP, BATCH_BYTES = 1 << 16, 32 << 20
+STEP, BATCH_BYTES = 1 << 16, 8 << 20
 
 GZIP_START = b"\x1f\x8b\x08"
 EMPTY_LINE = re.compile(rb"(?:\A|\n)\r?\n")
@@ -136,18 +137,19 @@ def stage_archives(archives: DataFrame, folder: str, name: Column | None = None)
     def write(batches):
         for rows in batches:
             done = []
-            for archive, name, content in zip(rows["archive"], rows["name"], rows["content"]):
-                path = files.join(folder, "archives", name)
-                passing = f"{path}.{id(content):x}.part"
+            for name, stored in zip(rows.column("name").to_pylist(), rows.column("content")):
+                path, content = files.join(folder, "archives", name), stored.as_buffer()
+                passing = f"{path}.{uuid.uuid4().hex}.part"
                 with files.open_output(passing) as out:
                     out.write(content)
                 files.move(passing, path)
-                done.append((archive, path, len(content)))
-            yield pd.DataFrame(done, columns=["archive", "path", "size"])
+                done.append((path, content.size))
+            yield pa.RecordBatch.from_arrays([rows.column("archive"), pa.array([path for path, _ in done], pa.string()),
+                                              pa.array([size for _, size in done], pa.int64())], ["archive", "path", "size"])
 
     name = F.concat(F.sha2("archive", 256), F.lit(".warc.gz")) if name is None else name
     archives.select("archive", name.alias("name"), "content") \
-        .mapInPandas(write, "archive string, path string, size long").write.parquet(f"{folder}/staged")
+        .mapInArrow(write, "archive string, path string, size long").write.parquet(f"{folder}/staged")
     return archives.sparkSession.read.parquet(f"{folder}/staged")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsmill.plans import archive_files
 from newsmill.sinks import corpus
-from newsmill.sources.members import archives_below, index_archives, read_archives
+from newsmill.sources.members import archives_below, fetch_payloads, index_archives, read_archives
 
 
 def content(kind, payload, uri=None, length=None, newline="\r\n"):
@@ -145,3 +145,9 @@ def test_sites_are_found_alone_and_together(spark, damaged, scratch_dir):
     got = lambda *sites: {(r.archive, r.record_no) for r in archive_files.pages_of_sites(index, list(sites)).collect()}
     assert got("a.example") and got("b.example") and not got("example")
     assert got("A.example", "b.example") == got("a.example") | got("b.example")
+
+
+def test_payloads_of_one_archive_are_fetched_by_many_tasks(spark):
+    index = spark.createDataFrame([("a", "a", n, n << 20, 1 << 20, ["WARC/1.0"], 9) for n in range(64)],
+                                  "archive string, path string, record_no long, start long, bytes long, header_lines array<string>, payload_bytes long")
+    assert fetch_payloads(index, F.lit(True)).rdd.getNumPartitions() >= 8
