@@ -154,8 +154,9 @@ def site_pages(spark: SparkSession, folder: str, sites: tuple[str, ...] = ("www.
 
 
 def stream_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the archive files as a stream, a few at a time, and return the pages of the corpus."""
+    """Ingest the archive files as a stream, as many at a time as there are cores, and return the pages of the corpus."""
     root = fresh_dir(spark, "archive-stream")
     stage_archives(read_table(spark, folder, "archive_files").select("archive", "content"), f"{root}/arrived", F.col("archive"))
-    ingest_arrivals(spark, f"{root}/arrived/archives", root, load_rule_set(read_table(spark, folder, "cleaning_rules"), "default"), 2)
+    ingest_arrivals(spark, f"{root}/arrived/archives", root, load_rule_set(read_table(spark, folder, "cleaning_rules"), "default"),
+                    spark.sparkContext.defaultParallelism)
     return corpus_pages(spark, root)

@@ -151,3 +151,14 @@ def test_payloads_of_one_archive_are_fetched_by_many_tasks(spark):
     index = spark.createDataFrame([("a", "a", n, n << 20, 1 << 20, ["WARC/1.0"], 9) for n in range(64)],
                                   "archive string, path string, record_no long, start long, bytes long, header_lines array<string>, payload_bytes long")
     assert fetch_payloads(index, F.lit(True)).rdd.getNumPartitions() >= 8
+
+
+def test_a_backlog_is_ingested_by_as_many_archives_as_cores(spark, scratch_dir, monkeypatch):
+    archives = [(n, f"2025/03/{n}.warc.gz", b"".join(sound_archive(n + 1))) for n in range(4)]
+    spark.createDataFrame(archives, "file_id long, archive string, content binary").write.parquet(f"{scratch_dir}/in/archive_files.parquet")
+    spark.createDataFrame([(1, "default", "tags", 0, "nav")], "rule_id long, rule_set string, rule_kind string, position int, pattern string") \
+        .write.parquet(f"{scratch_dir}/in/cleaning_rules.parquet")
+    monkeypatch.setattr(archive_files, "fresh_dir", lambda *_: f"{scratch_dir}/root")
+    found = archive_files.stream_archive_files(spark, f"{scratch_dir}/in")
+    assert found.groupBy("archive").count().count() == 4
+    assert len([f for f in os.listdir(f"{scratch_dir}/root/progress") if f.startswith("batch=")]) == 1
