@@ -77,3 +77,10 @@ def test_token_ids_do_not_become_python_numbers(spark, scratch_dir):
 
     catalogue = spark.createDataFrame([(1, 2, 0)], "doc_id long, n long, before long")
     assert "MapInArrow" in plan_of(read_shards(catalogue, scratch_dir))
+
+
+def test_exported_records_do_not_become_python_text(spark, scratch_dir):
+    from newsmill.sinks.wrc import write_parts
+
+    records = spark.createDataFrame([("a", 1, "x")], "archive string, record_no long, record string")
+    assert "MapInArrow" in plan_of(write_parts(records, "archive", F.col("archive"), F.col("record"), scratch_dir))
