@@ -5,14 +5,17 @@ signature values, the minimum and the maximum, so a signature costs half the
 hash evaluations of plain MinHash.  Values are banded; documents that share a
 band are compared by their full sets.  Equal sets are one node from the start.
 Inside a band's bucket every node is first compared with the smallest and the
-largest only; what these links join needs no further comparison, and only
-pairs that still lie in different components are compared as well.
+largest only; what these links join needs no further comparison.  Nodes that
+still lie in different components are described by how they differ from the
+smallest one.  Two of them can only be similar if they differ in the same way
+in enough places, so only nodes that share one of their rarer differences are
+compared as well.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +128,44 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         edges, before, step = stored(small, f"{folder}/{step + 1}"), state, step + 1
 
 
+def open_pairs(open_: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Those pairs (u, v) of ``open_`` (low, node, component) with one ``low`` that may be similar enough.
+
+    ``low`` has been compared with all its nodes.  If x and y differ from it in
+    d and e shingles, o of them the same, they differ from each other in
+    d + e - 2 * o.  Similar nodes that share no difference are both similar to
+    ``low`` and thus in its component.  All others meet in the rarest difference
+    they share, and o is at most what either has from there on (``left``).
+    """
+    base = sets.select(F.col("node").alias("low"), F.col("set").alias("base"))
+    differences = F.concat(F.array_except("set", "base"), F.array_except("base", "set"))
+    apart = stored(open_.join(sets, "node").join(base, "low").select(
+        "low", "node", "component", F.size("set").alias("n"), F.greatest(F.size("base") / 16, F.lit(1)).alias("width"),
+        differences.alias("differences")), f"{folder}/apart")
+    items = apart.withColumn("d", F.size("differences")).withColumn("item", F.explode("differences")).drop("differences")
+    common = items.groupBy("low", "item").agg(F.count("*").alias("nodes")).filter("nodes > 1")
+    last_first = Window.partitionBy("low", "node").orderBy(F.desc("nodes"), F.desc("item"))
+    # Within one component nothing is open, so the largest stays on one side of the join.
+    largest = apart.groupBy("low", "component").count().groupBy("low").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"))
+    reach = F.col("n") * (100 - percent) / percent  # similar nodes differ in no more shingles
+    placed = stored(items.join(common, ["low", "item"]).withColumn("left", F.row_number().over(last_first)).join(largest, "low")
+                    .withColumn("main", F.col("component") == F.col("largest")).withColumn("reach", reach)
+                    .filter("left >= d - reach").select("low", "item", "node", "component", "n", "d", "left", "main", "reach", "width"),
+                    f"{folder}/placed")
+    # The nearer node names all ranges of d in which the farther one may lie.
+    step = lambda d: F.floor(d / F.col("width"))
+    far = placed.select("low", "item", "main", step(F.col("d")).alias("range"), *(F.col(c).alias(f"far_{c}") for c in ("node", "component", "n", "d", "left")))
+    furthest = F.col("reach") + 2 * F.col("left") - F.col("d")
+    near = placed.filter(furthest >= F.col("d")).withColumn("range", F.explode(F.sequence(step(F.col("d")), step(furthest)))) \
+        .withColumn("main", F.explode(F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    unlike = F.col("d") + F.col("far_d") - 2 * F.least("left", "far_left")
+    return near.join(far, ["low", "item", "main", "range"]).filter(
+        (F.col("component") != F.col("far_component")) & (F.col("d") <= F.col("far_d"))
+        & ((100 + percent) * unlike <= (100 - percent) * (F.col("n") + F.col("far_n")))) \
+        .select(F.greatest("node", "far_node").alias("u"), F.least("node", "far_node").alias("v")).distinct()
+
+
 def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row for each row of ``docs``: doc_id, n_shingles, component_id, kept.
@@ -142,7 +183,7 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     classes = some.groupBy(*equal).agg(F.min("doc_id").alias("node"))
     members = stored(some.drop("bands").join(classes, equal).select("doc_id", "node", "n_shingles"), f"{folder}/members")
     heads = some.join(classes.withColumnRenamed("node", "doc_id"), [*equal, "doc_id"], "left_semi")
-    bands = heads.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    bands = heads.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     shared = stored(bands.join(buckets, "band"), f"{folder}/shared")
     involved = shared.select(F.col("node").alias("doc_id")).distinct()
@@ -160,19 +201,10 @@ def near_duplicates(docs: DataFrame, folder: str, size: int = 5, percent: int =
     links = stored(confirmed(ends.select(F.greatest("node", "end").alias("u"), F.least("node", "end").alias("v")).distinct()), f"{folder}/links")
     joined = components(links, f"{folder}/joined")
 
-    label = shared.join(joined, "node", "left").select("band", "node", "n", "low", "high", F.coalesce("component", "node").alias("component"))
+    label = shared.join(joined, "node", "left").select("band", "low", "node", F.coalesce("component", "node").alias("component"))
     split = label.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).filter("one < other").select("band")
-    open_ = stored(label.join(split, "band", "left_semi"), f"{folder}/open")
-    # Within one component nothing is open, so the largest of a bucket stays on one side of the join.
-    parts = open_.groupBy("band", "component").count()
-    largest = parts.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    others = open_.join(largest, "band").filter("component != largest").select(
-        "band", F.col("node").alias("v"), F.col("n").alias("m"), F.col("component").alias("with"))
-    pairs = open_.join(others, "band").filter(
-        (F.col("component") != F.col("with")) & ~F.col("node").isin(F.col("low"), F.col("high"))
-        & ~F.col("v").isin(F.col("low"), F.col("high")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))) \
-        .select(F.greatest("node", "v").alias("node"), F.least("node", "v").alias("v"))
-    more = confirmed(pairs.select(F.col("node").alias("u"), "v").distinct())
+    open_ = label.join(split, "band", "left_semi").select("low", "node", "component").distinct()
+    more = confirmed(open_pairs(open_, sets, percent, folder))
     final = components(links.union(more), f"{folder}/final")
 
     named = members.join(final, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"), "n_shingles")

@@ -125,6 +125,29 @@ def test_near_duplicates_match_brute_force(spark, odd, none):
     assert near_dedup.near_duplicates(none, fresh_dir(spark, "near")).count() == 0
 
 
+def test_near_misses_are_not_all_compared(spark):
+    """Variants of one text, most just too different to be linked: no link is lost, and few other pairs are compared."""
+    pick, base = random.Random(5), prose(80, 120).split()
+
+    def variant(words, seed, edits):
+        places = set(pick.sample(range(len(words)), edits))
+        return [f"new{seed}x{i}" if i in places else w for i, w in enumerate(words)]
+
+    texts = [base] + [variant(base, i, pick.randint(4, 22)) for i in range(1, 200)]
+    texts += [variant(texts[i], 1000 + i, 3) for i in range(1, 200, 9)]
+    docs = spark.createDataFrame([(i, " ".join(t), "") for i, t in enumerate(texts)], DOCS)
+    held = [set(zip(t, t[1:])) for t in texts]
+    similar = lambda a, b: 100 * len(held[a] & held[b]) >= 80 * len(held[a] | held[b])
+    component = [0 if similar(0, i) else i for i in range(len(texts))]
+    apart = [(b, a) for a, b in itertools.combinations(range(len(texts)), 2) if component[a] != component[b]]
+    sets = near_dedup.shingle_sets(docs, 2, "text", ["doc_id"]).withColumnRenamed("doc_id", "node")
+    nodes = spark.createDataFrame([(0, i, c) for i, c in enumerate(component)], "low long, node long, component long")
+    pairs = {tuple(r) for r in near_dedup.open_pairs(nodes, sets, 80, fresh_dir(spark, "near")).collect()}
+    links = {p for p in apart if similar(*p)}
+    assert len(links) > 10 and links <= pairs
+    assert len(pairs) < 0.1 * len(apart)
+
+
 def test_benchmark_phrases_match_brute_force(spark, odd, none):
     item, short = prose(5, 25), "only five words stand here"
     loud = re.sub("[a-z]", lambda m: m[0].upper(), " ".join(item.split()[3:15]))
