@@ -61,13 +61,23 @@ def widths(least_words: int) -> tuple[int, int]:
 
 
 def fingerprints(texts: DataFrame, gram: int, window: int) -> DataFrame:
-    """(uid, rank, print, position) of each selected run of words in ``texts`` (uid, rank, text)."""
-    low = (1 << 31) - 1  # the order is that of the upper bits; the lower ones hold the position
-    placed = lambda g: F.transform(g, lambda x, i: x.bitwiseOR(F.lit(low)) - low + i)
-    chosen = once(joined(hashes(F.col("text")), gram, F.xxhash64), lambda g: F.transform(
-        F.array_distinct(joined(placed(g), window, F.least)),
-        lambda x: once(x.bitwiseAND(F.lit(low)).cast("int"), lambda i: F.struct(F.get(g, i).alias("print"), i.alias("position")))))
-    return texts.select("uid", "rank", F.inline(chosen))
+    """(uid, rank, print, position) of each selected run of words in ``texts`` (uid, rank, text).
+
+    A run is selected if ``window`` neighbouring ones, itself among them, hold no smaller hash.
+    """
+    runs = texts.select("uid", "rank", joined(hashes(F.col("text")), gram, F.xxhash64).alias("prints")) \
+        .select("uid", "rank", "prints", F.posexplode_outer("prints").alias("position", "print"))
+    order = lambda value: F.shiftright(value, 31)  # of equal ones the left is the smaller
+
+    def larger(side: int) -> Column:
+        """How many neighbours in a row are larger on one side."""
+        count = F
+        for i in range(1, window):
+            other, own = order(F.get("prints", F.col("position") + side * i)), order(F.col("print"))
+            count = count.when(~F.coalesce(other > own if side < 0 else other >= own, F.lit(False)), i - 1)
+        return count.otherwise(window - 1) if window > 1 else F.lit(0)
+
+    return runs.filter(F.col("print").isNotNull() & (larger(-1) + larger(1) >= window - 1)).select("uid", "rank", "print", "position")
 
 
 def before(words: Column, at: Column, reach: int) -> Column:

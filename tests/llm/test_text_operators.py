@@ -163,6 +163,15 @@ def test_benchmark_phrases_match_brute_force(spark, odd, none):
     assert decontamination.drop_phrases(odd, items.limit(0)).count() == odd.count()
 
 
+def test_fingerprints_are_the_smallest_of_their_neighbours(spark):
+    texts = [prose(90, 200), " ".join(["ka lo"] * 40), prose(91, 25), prose(92, 24), "", prose(93, 3)]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "uid long, rank long, text string")
+    prints = line_dedup.joined(line_dedup.hashes(F.col("text")), 13, F.xxhash64)
+    due = {(r.uid, min(range(at, at + 13), key=lambda i: (r.all[i] >> 31, i)))
+           for r in docs.select("uid", prints.alias("all")).collect() for at in range(len(r.all) - 12)}
+    assert {(r.uid, r.position) for r in line_dedup.fingerprints(docs, 13, 13).collect()} == due
+
+
 def test_later_copies_of_passages_go(spark, odd, none):
     sentences = [prose(20 + i, 9) + ". " for i in range(8)]
     passage, own = "".join(sentences), [prose(40 + i, 30) + ".\n" for i in range(4)]
