@@ -64,6 +64,8 @@ def fingerprints(texts: DataFrame, gram: int, window: int) -> DataFrame:
     """(uid, rank, print, position) of each selected run of words in ``texts`` (uid, rank, text).
 
     A run is selected if ``window`` neighbouring ones, itself among them, hold no smaller hash.
+    Deep inside one word repeated on and on all runs are alike, and one is kept for each
+    stretch that has just enough words to be deleted: those between would add nothing.
     """
     runs = texts.select("uid", "rank", joined(hashes(F.col("text")), gram, F.xxhash64).alias("prints")) \
         .select("uid", "rank", "prints", F.posexplode_outer("prints").alias("position", "print"))
@@ -77,7 +79,9 @@ def fingerprints(texts: DataFrame, gram: int, window: int) -> DataFrame:
             count = count.when(~F.coalesce(other > own if side < 0 else other >= own, F.lit(False)), i - 1)
         return count.otherwise(window - 1) if window > 1 else F.lit(0)
 
-    return runs.filter(F.col("print").isNotNull() & (larger(-1) + larger(1) >= window - 1)).select("uid", "rank", "print", "position")
+    like = lambda step: F.coalesce(F.get("prints", F.col("position") + step) == F.col("print"), F.lit(False))
+    spare = like(1) & like(-gram) & like(gram) & (F.col("position") % (gram + window - 1) != 0)
+    return runs.filter(F.col("print").isNotNull() & (larger(-1) + larger(1) >= window - 1) & ~spare).select("uid", "rank", "print", "position")
 
 
 def before(words: Column, at: Column, reach: int) -> Column:
@@ -90,12 +94,13 @@ def after(words: Column, at: Column, reach: int) -> Column:
     return F.slice(words, at + 1, F.lit(reach))
 
 
-def repeated_runs(texts: DataFrame, least_words: int, folder: str) -> DataFrame:
-    """(uid, edges): for each text the left and right edges in turn of the runs that stand earlier in the corpus.
+def repeated_runs(texts: DataFrame, rows: DataFrame, text: str, least_words: int, folder: str) -> DataFrame:
+    """(uid, edges): for each of ``texts`` (uid, rank, text) the left and right edges in turn of the runs that stand earlier in the corpus.
 
-    An edge has its place ``at`` and the hashes ``near`` of the words that lie beyond it in the earlier text.
+    An edge has its place ``at`` and the hashes ``near`` of the words that lie beyond it in the earlier text,
+    which is read from column ``text`` of the whole ``rows`` (uid, row).
     """
-    spark, (gram, window) = texts.sparkSession, widths(least_words)
+    spark, (gram, window) = rows.sparkSession, widths(least_words)
     fingerprints(texts, gram, window).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
     # Stored, so that a join with a very common fingerprint can be split.
@@ -117,13 +122,14 @@ def repeated_runs(texts: DataFrame, least_words: int, folder: str) -> DataFrame:
     edges = spark.read.parquet(f"{folder}/edges")
 
     wanted = edges.groupBy(F.col("source").alias("uid")).agg(F.collect_set(F.struct("side", "place")).alias("wanted"))
-    around = once(hashes(F.col("text")), lambda h: F.transform("wanted", lambda x: F.struct(
+    # The text is taken out of the whole row, so that this join and the caller's share one shuffle.
+    around = once(F.col("row"), lambda r: once(hashes(r[text]), lambda h: F.transform("wanted", lambda x: F.struct(
         x["side"].alias("side"), x["place"].alias("place"),
-        F.when(x["side"] == 0, before(h, x["place"], window - 1)).otherwise(after(h, x["place"] + gram, window - 1)).alias("near"))))
-    near = texts.join(wanted.hint("shuffle_hash"), "uid").select(F.col("uid").alias("source"), F.inline(around)) \
+        F.when(x["side"] == 0, before(h, x["place"], window - 1)).otherwise(after(h, x["place"] + gram, window - 1)).alias("near")))))
+    near = rows.join(wanted.hint("shuffle_hash"), "uid").select(F.col("uid").alias("source"), F.inline(around)) \
         .dropDuplicates(["source", "side", "place"])
     edge = F.struct("run", "side", (F.col("position") + F.col("side") * gram).alias("at"), "near")
-    return edges.join(near, ["source", "side", "place"]).groupBy("uid").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    return edges.join(near, ["source", "side", "place"]).groupBy("uid").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -138,9 +144,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     named ``removed`` is replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "removed"]
-    named = docs.select(*columns, F.xxhash64(doc_id, text).alias("uid"))
-    runs = repeated_runs(named.select("uid", F.col(doc_id).alias("rank"), F.col(text).alias("text")).filter("text is not null"),
-                         least_words, fresh_dir(docs.sparkSession, "repeated-passages"))
+    rows = docs.select(F.xxhash64(doc_id, text).alias("uid"), F.struct(*columns).alias("row"))
+    texts = docs.select(F.xxhash64(doc_id, text).alias("uid"), F.col(doc_id).alias("rank"), F.col(text).alias("text")).filter("text is not null")
+    runs = repeated_runs(texts, rows, text, least_words, fresh_dir(docs.sparkSession, "repeated-passages"))
     reach = widths(least_words)[1] - 1
 
     def agreeing(own: Column, near: Column) -> Column:
@@ -156,18 +162,18 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         return F.transform(F.sequence(F.lit(0), (F.size("edges") / 2).cast("int") - 1), run)
 
     def shortened(part: Column) -> Column:
-        long = F.filter(once(hashes(F.col(text)), grown), lambda r: F.size(r) >= least_words)
+        long = F.filter(once(hashes(F.col("row")[text]), grown), lambda r: F.size(r) >= least_words)
         return once(F.array_distinct(F.flatten(long)), lambda gone: F.struct(
             F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(part) - 1), gone), lambda i: F.get(part, i)), "").alias("text"),
             F.size(gone).alias("removed")))
 
-    short = named.join(runs.hint("shuffle_hash"), "uid", "left").withColumn(
-        "short", F.when(F.col("edges").isNotNull(), once(pieces(F.col(text)), shortened)))
-    return short.select(*(F.when(F.col("short.removed") > 0, F.col("short.text")).otherwise(F.col(text)).alias(c) if c == text
-                          else F.col(c) for c in columns), F.coalesce("short.removed", F.lit(0)).alias("removed"))
+    short = rows.join(runs.hint("shuffle_hash"), "uid", "left").withColumn(
+        "short", F.when(F.col("edges").isNotNull(), once(pieces(F.col("row")[text]), shortened)))
+    return short.select(*(F.when(F.col("short.removed") > 0, F.col("short.text")).otherwise(F.col("row")[c]).alias(c) if c == text
+                          else F.col("row")[c].alias(c) for c in columns), F.coalesce("short.removed", F.lit(0)).alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, each passage only where it occurs first."""
-    docs = read_table(spark, folder, "documents")
-    return drop_repeated_lines(docs).select("doc_id", "text", "removed")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs)

@@ -172,6 +172,16 @@ def test_fingerprints_are_the_smallest_of_their_neighbours(spark):
     assert {(r.uid, r.position) for r in line_dedup.fingerprints(docs, 13, 13).collect()} == due
 
 
+def test_a_word_repeated_on_and_on_has_few_fingerprints(spark):
+    """All copies of the repeated word go, up to where the texts part, and few fingerprints are kept for it."""
+    texts = [f"{prose(95, 30)} {'ka ' * 2000}{prose(96, 30)}", f"{prose(97, 30)} {'ka ' * 1500}{prose(98, 30)}", "lo " * 24 + "mi"]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "uid long, rank long, text string")
+    assert line_dedup.fingerprints(docs, 13, 13).count() < 300
+    got = rows_by_id(line_dedup.drop_repeated_lines(docs.selectExpr("uid doc_id", "text")))
+    assert got[1].text == f"{prose(97, 30)} {prose(98, 30)}" and got[2].removed == 0
+    assert got[0].text.startswith(prose(95, 30)) and got[0].text.endswith(prose(96, 30)) and got[0].removed > 1900
+
+
 def test_later_copies_of_passages_go(spark, odd, none):
     sentences = [prose(20 + i, 9) + ". " for i in range(8)]
     passage, own = "".join(sentences), [prose(40 + i, 30) + ".\n" for i in range(4)]
